@@ -77,11 +77,13 @@ def first_transactions(resolved: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("transaction_count")))
 
 
-def users_with_first_dates(users: DataFrame, first_dates: DataFrame) -> DataFrame:
+def users_with_first_dates(users: DataFrame, first_dates: DataFrame | None) -> DataFrame:
     """Users with their first transaction date, under prefixed names."""
     u = users.select(F.col("id").alias("u_id"), "first_name", "last_name",
                      F.col("created_at").alias("u_created_at"),
                      F.col("updated_at").alias("u_updated_at"))
+    if first_dates is None:
+        return u.withColumn("first_transaction_date", F.lit(None).cast("timestamp"))
     ft = first_dates.select(F.col("user_id").alias("ft_user_id"), "first_transaction_date")
     return u.join(ft, F.col("u_id") == F.col("ft_user_id"), "left").drop("ft_user_id")
 
@@ -124,9 +126,13 @@ def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RU
     return extract_resolved(resolved, first_transactions(resolved), sources.users, rules)
 
 
-def extract_resolved(resolved: DataFrame, first_dates: DataFrame, users: DataFrame,
+def extract_resolved(resolved: DataFrame, first_dates: DataFrame | None, users: DataFrame,
                      rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Finish the extract from resolved rows and a table of first dates."""
+    """Finish the extract from resolved rows and a table of first dates.
+
+    Without ``first_dates`` the first transaction date is left NULL, for
+    callers that attach it later (the incremental ledger).
+    """
     uft = users_with_first_dates(users, first_dates)
     joined = resolved.join(uft, resolved["owner_id"] == uft["u_id"], "left")
     return project_extract(joined, rules).select(*EXTRACT_COLUMNS)
