@@ -322,12 +322,19 @@ def missing_customer_rate(flagged_ledger: DataFrame) -> DataFrame:
                               F.coalesce(pct, F.lit(0.0)).alias("Percent_Transactions_With_Missing_Customer_ID"))
 
 
-def approx_distinct_customers_by_month(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per dated month: exact rows and an HyperLogLog++ estimate of customers."""
+def approx_distinct_customers_by_month(ledger: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per dated month: exact rows and a HyperLogLog sketch estimate of customers.
+
+    The DataSketches sketch (``2**lg_config_k`` buckets, about 0.8% standard
+    error at 14) keeps exact coupons while a group is small, so small months
+    are counted exactly. Sketches merge map-side and are mergeable across
+    runs, so each partial aggregate is a fixed-size buffer.
+    """
     return (ledger.filter(F.col("transaction_cohort").isNotNull())
             .groupBy(F.col("transaction_cohort").alias("month")).agg(
                 _count().alias("row_count"),
-                F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")))
+                F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+                 .cast("double").alias("approx_customers")))
 
 
 def approx_deposit_quantiles(ledger: DataFrame, accuracy: int = 10_000,
