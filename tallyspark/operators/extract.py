@@ -4,12 +4,16 @@ The plan joins the transaction fact to its savings plan, investment plan
 (with its asset), owner and the owner's first transaction date. For scale:
 
 * the status filter is applied to the scan, so it is pushed into Parquet;
-* the asset table is attached to the investment plans before they meet the
-  fact, so the fact is never shuffled for the asset;
-* first transaction dates are a map-side-combined aggregate joined to the
-  users dimension, so the fact meets users and first dates in one join;
-* the fact joins stay shuffled joins on their keys; AQE splits the hot
-  pooled account and the NULL-key partitions of these left joins.
+* first transaction dates are computed from the fact pre-aggregated per
+  (plan, investment plan) pair, so that pass shuffles one row per pair and
+  task, not one per transaction;
+* users (with their first dates) are attached to both plan tables, and the
+  asset to the investment plans, before anything meets the fact; the fact
+  therefore goes through exactly two joins, one per plan key, and is never
+  shuffled on the owner;
+* those two joins are shuffled joins on the plan keys unless a side is
+  small enough to broadcast; AQE's skew handling splits the partitions of
+  the hot pooled account and of the NULL keys of these left joins.
 """
 
 from __future__ import annotations
@@ -65,6 +69,29 @@ def resolve_plans(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
              .withColumn("owner_id", F.coalesce(F.col("p_user_id"), F.col("ip_user_id"))))
 
 
+def first_transactions_by_owner(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
+                                transactions: DataFrame | None = None) -> DataFrame:
+    """Earliest successful transaction date and transaction count per owner.
+
+    The fact is first reduced to one row per (plan, investment plan) pair,
+    with map-side combining, and only that small table is joined to the
+    plans to find owners.
+    """
+    t = successful_transactions(
+        sources.transactions if transactions is None else transactions, rules)
+    pairs = t.groupBy("plan_id", "investment_plan_id").agg(
+        F.min("created_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    p = sources.savings_plans.select(F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"))
+    ip = sources.investment_plans.select(F.col("id").alias("ip_id"), F.col("user_id").alias("ip_user_id"))
+    owned = (pairs.join(ip, pairs["investment_plan_id"] == ip["ip_id"], "left")
+                  .join(p, pairs["plan_id"] == p["p_id"], "left")
+                  .withColumn("owner_id", F.coalesce(F.col("p_user_id"), F.col("ip_user_id"))))
+    return (owned.filter(F.col("owner_id").isNotNull())
+            .groupBy(F.col("owner_id").alias("user_id"))
+            .agg(F.min("_first").alias("first_transaction_date"),
+                 F.sum("_n").cast("long").alias("transaction_count")))
+
+
 def first_transactions(resolved: DataFrame) -> DataFrame:
     """Earliest successful transaction date and transaction count per owner.
 
@@ -116,14 +143,35 @@ def project_extract(joined: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> Da
     )
 
 
+_USER_COLUMNS = ["u_id", "first_name", "last_name", "u_created_at", "u_updated_at",
+                 "first_transaction_date"]
+
+
 def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The raw 19-column extract of successful transactions.
 
     One row per successful transaction row; repeated rows stay repeated and
-    dangling references give NULLs.
+    dangling references give NULLs. The owner is the savings plan's user,
+    else the investment plan's; a savings plan whose user is unknown does
+    not fall back to the investment plan's user.
     """
-    resolved = resolve_plans(sources, rules)
-    return extract_resolved(resolved, first_transactions(resolved), sources.users, rules)
+    uft = users_with_first_dates(sources.users, first_transactions_by_owner(sources, rules))
+
+    def with_users(plans: DataFrame, key: str, prefix: str) -> DataFrame:
+        users = uft.select(*[F.col(c).alias(prefix + c) for c in _USER_COLUMNS])
+        return plans.join(users, plans[key] == users[prefix + "u_id"], "left")
+
+    ipa = with_users(plans_with_assets(sources.investment_plans, sources.assets), "ip_user_id", "ipu_")
+    p = with_users(sources.savings_plans.select(
+        F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"),
+        F.col("plan_option").alias("p_plan_option")), "p_user_id", "pu_")
+    t = successful_transactions(sources.transactions, rules)
+    joined = (t.join(ipa, t["investment_plan_id"] == ipa["ip_id"], "left")
+               .join(p, t["plan_id"] == p["p_id"], "left"))
+    via_plan = F.col("p_user_id").isNotNull()
+    joined = joined.withColumns({c: F.when(via_plan, F.col("pu_" + c)).otherwise(F.col("ipu_" + c))
+                                 for c in _USER_COLUMNS})
+    return project_extract(joined, rules).select(*EXTRACT_COLUMNS)
 
 
 def extract_resolved(resolved: DataFrame, first_dates: DataFrame | None, users: DataFrame,

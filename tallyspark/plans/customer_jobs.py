@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import customers as C
-from tallyspark.operators.extract import first_transactions, resolve_plans
+from tallyspark.operators.extract import first_transactions_by_owner
 from tallyspark.operators.ledger import processed_ledger as build_ledger
 from tallyspark.session import prepare_session
 from tallyspark.sources.tables import load_ledger_sources, read_table
@@ -19,7 +19,7 @@ def _sources(spark, tables_dir):
 def time_to_first_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from sign-up to first successful transaction, per user."""
     s = _sources(spark, tables_dir)
-    return C.time_to_first_transaction(s.users, first_transactions(resolve_plans(s)))
+    return C.time_to_first_transaction(s.users, first_transactions_by_owner(s))
 
 
 def kyc_completion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,20 +37,20 @@ def verified_kyc_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def never_transacted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users owning no successful transaction."""
     s = _sources(spark, tables_dir)
-    return C.never_transacted_users(s.users, first_transactions(resolve_plans(s)))
+    return C.never_transacted_users(s.users, first_transactions_by_owner(s))
 
 
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per user."""
     s = _sources(spark, tables_dir)
-    return C.customer_profile(s.users, first_transactions(resolve_plans(s)), build_ledger(s),
+    return C.customer_profile(s.users, first_transactions_by_owner(s), build_ledger(s),
                               s.savings_plans, s.investment_plans)
 
 
 def signup_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign-up to KYC to transaction to deposit funnel per month."""
     s = _sources(spark, tables_dir)
-    return C.signup_funnel(s.users, first_transactions(resolve_plans(s)), build_ledger(s))
+    return C.signup_funnel(s.users, first_transactions_by_owner(s), build_ledger(s))
 
 
 def maturity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:

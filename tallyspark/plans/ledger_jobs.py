@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.extract import (
-    extract_transactions, first_transactions, maintenance_type, resolve_plans,
+    extract_transactions, first_transactions_by_owner, maintenance_type, resolve_plans,
     successful_transactions as keep_successful,
 )
 from tallyspark.operators.clean import clean_transactions
@@ -85,7 +85,7 @@ def investment_type_resolution(spark: SparkSession, tables_dir: str) -> DataFram
 
 def customer_first_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest successful transaction date and count per owner."""
-    return first_transactions(resolve_plans(_sources(spark, tables_dir)))
+    return first_transactions_by_owner(_sources(spark, tables_dir))
 
 
 def early_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,3 +114,34 @@ FROM ledger
 WHERE transaction_type = 'deposit' AND transaction_cohort IS NOT NULL
 GROUP BY transaction_cohort ORDER BY transaction_cohort
 """
+
+CUSTOMER_FIRST_TRANSACTION_SQL = LEDGER_CTES + "SELECT * FROM first_tx"
+
+SUCCESSFUL_TRANSACTIONS_SQL = "SELECT * FROM wallet_transactions WHERE status = 'success'"
+
+MAINTENANCE_FEE_RECLASSIFICATION_SQL = """
+SELECT id, tx_type,
+       CASE WHEN COALESCE(lower(metadata) LIKE '%monthly maintenance fee deduction%', FALSE)
+            THEN 'maintenance_fee' ELSE tx_type END
+FROM wallet_transactions WHERE status = 'success'
+"""
+
+TRANSACTION_OWNER_RESOLUTION_SQL = LEDGER_CTES + """
+SELECT r.id, r.p_user_id, r.ip_user_id, r.owner_id,
+       EXISTS (SELECT 1 FROM users u WHERE u.id = r.owner_id)
+FROM resolved r
+"""
+
+INVESTMENT_TYPE_RESOLUTION_SQL = LEDGER_CTES + "SELECT transaction_id, investment_type FROM extract"
+
+EARLY_WITHDRAWALS_SQL = LEDGER_CTES + """
+SELECT transaction_id, customer_id, asset_type, transaction_date, assets_maturity_date, ghs_amount, usd_amount
+FROM flagged WHERE early
+"""
+
+BREAKAGE_FEE_ROWS_SQL = LEDGER_CTES + """
+SELECT transaction_id, customer_id, asset_type, transaction_date,
+       CAST(round_even(CAST(ghs_amount AS DOUBLE) * 0.025 * 100, 0) / 100 AS DECIMAL(18,2)),
+       CAST(round_even(CAST(usd_amount AS DOUBLE) * 0.025 * 100, 0) / 100 AS DECIMAL(18,2))
+FROM flagged WHERE early
+"""
