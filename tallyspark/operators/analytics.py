@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.columns import (
     floor_days, iso_week_year, label_contains, month_index, round_half_even_2, sum_or_zero,
 )
+from tallyspark.operators.joins import attach_scalars
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 
 
@@ -105,22 +106,19 @@ def dormant_customers(ledger: DataFrame, as_of=None, days: int = 90,
                       rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Known customers whose last dated transaction is over ``days`` days before ``as_of``.
 
-    ``as_of`` defaults to the latest dated transaction of a known customer;
-    it is one scalar, fetched with a global aggregate.
+    ``as_of`` defaults to the latest dated transaction of a known customer,
+    taken from the per-customer aggregate within the same plan.
     """
     dated = latest_dated_transaction(ledger, rules)
     last = dated.groupBy("customer_id").agg(F.max("transaction_date").alias("last_transaction_date"))
     if as_of is None:
-        as_of = dated.agg(F.max("transaction_date")).first()[0]
-    if as_of is None:
-        return last.select("customer_id", "last_transaction_date",
-                           F.lit(None).cast("int").alias("days_inactive")).limit(0)
-    as_of_col = F.lit(as_of).cast("timestamp")
-    inactive = floor_days(F.col("last_transaction_date"), as_of_col)
-    return (last.withColumn("days_inactive", inactive)
-                .filter(F.unix_micros(as_of_col) - F.unix_micros(F.col("last_transaction_date"))
-                        > F.lit(days * 86_400_000_000))
-                .select("customer_id", "last_transaction_date", "days_inactive"))
+        withref = attach_scalars(last, last.agg(F.max("last_transaction_date").alias("_as_of")))
+    else:
+        withref = last.withColumn("_as_of", F.lit(as_of).cast("timestamp"))
+    gap = F.unix_micros(F.col("_as_of")) - F.unix_micros(F.col("last_transaction_date"))
+    return (withref.filter(gap > F.lit(days * 86_400_000_000))
+            .select("customer_id", "last_transaction_date",
+                    floor_days(F.col("last_transaction_date"), F.col("_as_of")).alias("days_inactive")))
 
 
 def customer_cash_flow_statement(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tallyspark.functions.columns import month_label, nan_to_null
 from tallyspark.operators.extract import plans_with_assets, successful_transactions
+from tallyspark.operators.joins import attach_scalars
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 
 
@@ -82,15 +83,16 @@ def missing_key_audit(extract: DataFrame) -> DataFrame:
 def missing_customer_sample(extract: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` kept ids without a customer, in id order, and how many more.
 
-    The total is one scalar from a global count; the sample is a top-n
-    (``TakeOrderedAndProject``), so neither passes the rows through one task.
+    The sample is a top-n (``TakeOrderedAndProject``) and the total a global
+    count attached in the same plan, so no rows pass through one task.
     """
     rows = extract.filter(F.col("transaction_id").isNotNull() & F.col("customer_id").isNull())
-    total = rows.count()
     first = rows.select("transaction_id").orderBy("transaction_id").limit(n)
+    total = rows.agg(F.count(F.lit(1)).alias("_total"))
     position = F.row_number().over(Window.orderBy("transaction_id"))
-    return first.select(position.cast("int").alias("position"), "transaction_id",
-                        F.lit(max(total - n, 0)).cast("long").alias("remaining"))
+    return attach_scalars(first, total).select(
+        position.cast("int").alias("position"), "transaction_id",
+        F.greatest(F.col("_total") - F.lit(n), F.lit(0)).cast("long").alias("remaining"))
 
 
 def dangling_reference_audit(transactions: DataFrame, savings_plans: DataFrame,
@@ -183,12 +185,13 @@ def plan_activity(transactions: DataFrame, rules: LedgerRules = DEFAULT_RULES) -
 
 def busiest_plans(transactions: DataFrame, n: int = 20, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The ``n`` plans with the most successful rows and their share of all."""
-    total = successful_transactions(transactions, rules).count()
+    total = successful_transactions(transactions, rules).agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col("row_count").desc(), F.col("plan_kind").asc(), F.col("plan_id").asc()]
     top = plan_activity(transactions, rules).orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "plan_kind", "plan_id", "row_count",
-                      (F.col("row_count") / F.lit(float(total) if total else None)).alias("share"))
+    return attach_scalars(top, total).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "plan_kind", "plan_id", "row_count",
+        (F.col("row_count") / F.col("_n")).alias("share"))
 
 
 def heavy_hitter_plans(transactions: DataFrame, min_share: float = 0.01,
@@ -198,7 +201,7 @@ def heavy_hitter_plans(transactions: DataFrame, min_share: float = 0.01,
     Counts are exact: the per-plan count combines map-side, so its shuffle
     carries one row per plan and task however hot a plan is.
     """
-    total = successful_transactions(transactions, rules).count()
-    return (plan_activity(transactions, rules)
-            .filter(F.col("row_count") >= F.lit(min_share * total))
+    total = successful_transactions(transactions, rules).agg(F.count(F.lit(1)).alias("_n"))
+    return (attach_scalars(plan_activity(transactions, rules), total)
+            .filter(F.col("row_count") >= F.lit(min_share) * F.col("_n"))
             .select("plan_kind", "plan_id", F.col("row_count").cast("double").alias("approx_count")))
