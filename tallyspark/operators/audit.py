@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,16 +125,28 @@ def dangling_reference_audit(transactions: DataFrame, savings_plans: DataFrame,
     return counts.select(F.expr(f"stack({len(checks)}, {stacked}) AS (check_name, row_count)"))
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 96-bit fingerprint of a whole row (two independent hashes).
+
+    NULL positions are hashed too, so rows differing only in where their
+    NULLs are do not collide; NaN hashes as one value. Two different rows
+    share a fingerprint with probability about 2**-96.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return F.struct(F.xxhash64(*cols, nulls).alias("h64"), F.hash(*cols, nulls).alias("h32"))
+
+
 def duplicate_transaction_rows(transactions: DataFrame) -> DataFrame:
     """Ids delivered more than once, with copies and distinct versions.
 
-    Rows are first grouped on every column (grouping treats NULL as equal
-    to NULL and NaN as equal to NaN), then per id; both steps combine
-    map-side.
+    Versions are told apart by a row fingerprint, so the shuffles carry an
+    id and a fingerprint per distinct version and map task rather than
+    whole rows with their long metadata text. Both aggregation steps
+    combine map-side.
     """
-    cols = transactions.columns
-    versions = (transactions.filter(F.col("id").isNotNull())
-                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    keyed = transactions.filter(F.col("id").isNotNull()).select("id", row_fingerprint(transactions).alias("_fp"))
+    versions = keyed.groupBy("id", "_fp").agg(F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("id").agg(F.sum("_copies").alias("copies"),
                                        F.count(F.lit(1)).alias("distinct_versions"))
             .filter(F.col("copies") >= 2)

@@ -62,3 +62,18 @@ def test_status_filter_reaches_the_scan(spark, data_root):
     df = ledger_jobs.processed_ledger(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,success)]" in plan
+
+
+def test_duplicate_versions_respect_null_positions_and_nan(spark):
+    from tallyspark import schemas
+    from tallyspark.operators.audit import duplicate_transaction_rows
+    base = (7, "success", "deposit", "{}", None, 3, None, None, None, None, float("nan"))
+    swapped = (7, "success", "deposit", "{}", 3, None, None, None, None, None, float("nan"))
+    rows = [base, base, swapped, (8, "failed", None, None, None, None, None, None, None, None, float("nan")),
+            (8, "failed", None, None, None, None, None, None, None, None, float("nan")),
+            (None, "success", None, None, None, None, None, None, None, None, None),
+            (None, "success", None, None, None, None, None, None, None, None, None),
+            (9, "success", None, None, None, None, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, schemas.TRANSACTIONS)
+    got = {r.id: (r.copies, r.distinct_versions) for r in duplicate_transaction_rows(df).collect()}
+    assert got == {7: (3, 2), 8: (2, 1)}
