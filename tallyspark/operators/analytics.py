@@ -17,6 +17,7 @@ from tallyspark.functions.columns import (
 )
 from tallyspark.operators.joins import attach_scalars
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
+from tallyspark.session import checkpoint_root
 
 
 def _is(kind: str) -> Column:
@@ -61,10 +62,16 @@ def customer_running_balance(ledger: DataFrame, rules: LedgerRules = DEFAULT_RUL
     task, so the running sum is split by hour: the total of the customer's
     earlier hours (a small per-hour aggregate) plus the running sum inside
     the hour.
+
+    Both parts read the same narrow projection of the ledger, so it is
+    checkpointed once to the shared checkpoint folder: the ledger is built
+    once, and a lost executor re-reads the checkpoint instead of the sources.
     """
+    checkpoint_root(ledger.sparkSession)
     order = ["transaction_date", "transaction_id", "transaction_type"]
-    rows = ledger.select("customer_id", *order, "ghs_cash_flow", "usd_cash_flow") \
-                 .withColumn("_hour", F.date_trunc("hour", F.col("transaction_date")))
+    rows = (ledger.select("customer_id", *order, "ghs_cash_flow", "usd_cash_flow")
+                  .withColumn("_hour", F.date_trunc("hour", F.col("transaction_date")))
+                  .checkpoint(eager=True))
     hours = (rows.groupBy("customer_id", "_hour")
              .agg(F.sum("ghs_cash_flow").alias("_ghs_hour"), F.sum("usd_cash_flow").alias("_usd_hour")))
     earlier = Window.partitionBy("customer_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
