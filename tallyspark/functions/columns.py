@@ -89,3 +89,29 @@ def sum_or_zero(value: Column, total_type: str) -> Column:
 def money_total(value: Column, total_type: str) -> Column:
     """Plain sum cast to the money total type (NULL over no values)."""
     return F.sum(value).cast(total_type)
+
+
+def coerce_timestamp(value: Column, source_type: str) -> Column:
+    """A UTC timestamp from a timestamp, date or text value; unparsable text is NULL.
+
+    Text without a zone is read as UTC (the session zone); text with an
+    offset is converted to the instant it names.
+    """
+    if source_type in ("timestamp", "timestamp_ntz", "date"):
+        return value.cast("timestamp")
+    return F.coalesce(F.try_to_timestamp(F.trim(value.cast("string"))),
+                      value.cast("string").try_cast("timestamp"))
+
+
+def coerce_number(value: Column, target_type: str) -> Column:
+    """A number of ``target_type`` from any value; unparsable, NaN and infinite values are NULL.
+
+    Values go through double first, so text such as ``'12.0'`` becomes the
+    integer 12.
+    """
+    as_double = value.try_cast("double")
+    finite = F.when(~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf"))), as_double)
+    if target_type.startswith("decimal"):
+        exact = value.try_cast(target_type)
+        return F.when(finite.isNotNull(), F.coalesce(exact, finite.try_cast(target_type)))
+    return finite.try_cast(target_type)

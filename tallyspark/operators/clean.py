@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import nan_to_null
+from tallyspark.functions.columns import coerce_number, coerce_timestamp, nan_to_null
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 from tallyspark.schemas import CLEANED_COLUMNS, TIMESTAMP_COLUMNS
 
@@ -24,6 +24,25 @@ def funding_source(transaction_type, rules: LedgerRules = DEFAULT_RULES):
              .otherwise(F.lit(rules.default_funding)))
 
 
+def coerce_types(df: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Bring loosely typed extract columns to their ledger types.
+
+    Sources read from text (CSV, or a database returning strings) may carry
+    timestamps and numbers as text. Timestamps become UTC instants, amounts
+    decimals, the rate a double and the week an integer; values that do not
+    parse become NULL instead of failing the job. Absent columns are skipped
+    and typed columns pass unchanged.
+    """
+    types = dict(df.dtypes)
+    targets = {"ghs_amount": rules.money_type, "usd_amount": rules.money_type,
+               "exchange_rate": "double", "week_number": "int"}
+    fixes = {c: coerce_timestamp(F.col(c), types[c]) for c in TIMESTAMP_COLUMNS
+             if c in types and types[c] != "timestamp"}
+    fixes.update({c: coerce_number(F.col(c), t) for c, t in targets.items()
+                  if c in types and types[c] != t})
+    return df.withColumns(fixes) if fixes else df
+
+
 def clean_transactions(extract: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Drop rows without a transaction id and fill missing values.
 
@@ -38,6 +57,7 @@ def clean_transactions(extract: DataFrame, rules: LedgerRules = DEFAULT_RULES) -
     fills.update({c: F.coalesce(F.col(c), F.lit(0).cast(rules.money_type)) for c in AMOUNT_COLUMNS})
     fills.update({c: F.coalesce(F.col(c), epoch) for c in TIMESTAMP_COLUMNS})
     fills["exchange_rate"] = nan_to_null(F.col("exchange_rate"))
+    extract = coerce_types(extract, rules)
     extra = [c for c in extract.columns if c not in CLEANED_COLUMNS]
     return (extract.filter(F.col("transaction_id").isNotNull())
             .withColumns(fills)

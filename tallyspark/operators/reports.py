@@ -77,8 +77,15 @@ def cohort_report(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> Data
     """Per transaction month: depositing customers, deposit count, GHS total and mean.
 
     Undated deposits (NULL month) are left out; ``unknown`` counts as one
-    customer; rows are sorted by month.
+    customer; rows are sorted by month. A ledger lacking any of the columns
+    the report relies on gives an empty report with the usual columns.
     """
+    required = {"customer_id", "sign_up_cohort", "kyc_cohort", "transaction_cohort",
+                "transaction_type", "ghs_amount"}
+    if not required <= set(ledger.columns):
+        schema = (f"Transaction_Cohort string, Unique_Customers bigint, Deposit_Count bigint, "
+                  f"Total_Deposit_Amount {rules.total_type}, Average_Deposit_Amount double")
+        return ledger.sparkSession.createDataFrame([], schema)
     deposits = ledger.filter((F.col("transaction_type") == F.lit(rules.deposit_type))
                              & F.col("transaction_cohort").isNotNull())
     total = F.sum("ghs_amount")

@@ -122,3 +122,31 @@ def test_fee_rounding_matches_numpy(spark):
     examples = {"0.20": "0.01", "1.00": "0.02", "1.40": "0.03", "4.60": "0.12", "13.80": "0.34", "0.00": "0.00"}
     for amount, fee in examples.items():
         assert got[int(Decimal(amount) * 100)] == Decimal(fee)
+
+
+def test_text_typed_extract_is_coerced(spark):
+    """An extract whose timestamps and numbers arrive as text, as from a CSV source."""
+    from tallyspark.operators.clean import coerce_types
+    from tallyspark.schemas import EXTRACT_COLUMNS
+    ext = extract_transactions(edge_sources(spark))
+    as_text = ext.select(*[F.col(c).cast("string").alias(c) for c in EXTRACT_COLUMNS])
+    typed = coerce_types(as_text)
+    assert dict(typed.dtypes)["ghs_amount"] == "decimal(18,2)"
+    assert dict(typed.dtypes)["transaction_date"] == "timestamp"
+    cleaned_text, cleaned = clean_transactions(as_text), clean_transactions(ext)
+    assert cleaned_text.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(cleaned_text).count() == 0
+    # Made-up bad values: they become NULL instead of failing.
+    bad = spark.createDataFrame(
+        [("not a date", "12.0", "NaN", "inf", "abc"), ("2024-03-01 10:00:00+02:00", "7", "1.5", "2.25", "3.10")],
+        "transaction_date string, week_number string, exchange_rate string, ghs_amount string, usd_amount string")
+    rows = coerce_types(bad).collect()
+    assert rows[0].transaction_date is None and rows[0].week_number == 12
+    assert rows[0].exchange_rate is None and rows[0].ghs_amount is None and rows[0].usd_amount is None
+    assert rows[1].transaction_date == dt.datetime(2024, 3, 1, 8, 0)
+    assert (rows[1].week_number, rows[1].exchange_rate, rows[1].ghs_amount) == (7, 1.5, Decimal("2.25"))
+
+
+def test_cohort_report_guard(spark):
+    led = processed_ledger(edge_sources(spark)).drop("kyc_cohort")
+    out = cohort_report(led)
+    assert out.count() == 0 and out.columns[0] == "Transaction_Cohort"
