@@ -2,8 +2,9 @@
 
 Each UTC day is emitted once, when the watermark (latest event time seen
 minus the lateness allowance) passes the day's end; its state is then
-dropped, so state stays bounded. Rows older than the watermark when they
-arrive are dropped, and rows without an event time never form a day.
+dropped, so state stays bounded. A row that arrives after its day was
+emitted is dropped; a late row whose day is still open is counted. Rows
+without an event time never form a day.
 """
 
 from __future__ import annotations

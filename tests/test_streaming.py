@@ -78,3 +78,35 @@ def test_streaming_reports_match_batch(spark, feed, scratch):
     totals = os.path.join(scratch, "totals")
     LS.type_totals_state(stream, dims, totals).awaitTermination()
     _same(LS.read_type_totals(spark, totals), ledger_totals_by_type(expected_ledger))
+
+
+def test_daily_deposits_emit_finished_days_and_drop_late_rows(spark, scratch):
+    """Made-up deposits arriving in three files; the last holds a row too late to count."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from tallyspark import schemas
+    from tallyspark.streaming.daily_deposits import start_daily_deposits
+
+    def tx(i, day, amount, status="success", kind="deposit"):
+        ts = dt.datetime(2024, 5, day, 12, tzinfo=dt.timezone.utc)
+        return (i, status, kind, "{}", 1, None, ts, ts, Decimal(amount), Decimal("1.00"), 12.0)
+
+    first = [tx(1, 1, "10.00"), tx(2, 1, "5.00"), tx(3, 2, "7.00"), tx(4, 3, "1.00", kind="withdrawal"),
+             tx(5, 5, "2.00"), tx(6, 5, "3.00", status="failed")]
+    second = [tx(7, 10, "4.00"), tx(9, 8, "6.00")]
+    third = [tx(8, 1, "100.00"), tx(10, 9, "1.00")]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for n, rows in enumerate([first, second, third]):
+        path = os.path.join(landing, f"part-{n}.parquet")
+        pq.write_table(spark.createDataFrame(rows, schemas.TRANSACTIONS).toArrow(), path)
+        os.utime(path, (time.time() + n, time.time() + n))
+    out, ck = os.path.join(scratch, "days"), os.path.join(scratch, "ck")
+    start_daily_deposits(transaction_stream(spark, landing, max_files_per_trigger=1), out, ck).awaitTermination()
+    got = {str(r.day): (r.deposit_count, r.ghs_total) for r in spark.read.parquet(out).collect()}
+    # After the second file the watermark is 2024-05-08 12:00 (latest event minus two days):
+    # days ending by then are final and emitted once; the 2024-05-01 deposit in the third
+    # file arrives after its day was emitted and is dropped; later days are still open.
+    assert got == {"2024-05-01": (2, Decimal("15.00")), "2024-05-02": (1, Decimal("7.00")),
+                   "2024-05-05": (1, Decimal("2.00"))}
