@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.columns import month_label, nan_to_null
-from tallyspark.operators.extract import plans_with_assets, successful_transactions
+from tallyspark.operators.extract import plan_pairs, resolve_pairs, successful_transactions
 from tallyspark.operators.joins import attach_scalars
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
+from tallyspark.sources.tables import LedgerSources
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -100,25 +101,27 @@ def dangling_reference_audit(transactions: DataFrame, savings_plans: DataFrame,
                              rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Counts of successful transactions whose references lead nowhere.
 
-    One pass joins each transaction to its plans, asset and owner and counts
-    all five checks in a single aggregation.
+    Every check depends only on a transaction's (plan, investment plan)
+    pair, so the fact is reduced to pair counts (combining map-side) and
+    only the pair table meets the dimensions. All five checks are counted
+    in one aggregation.
     """
-    t = successful_transactions(transactions, rules)
-    p = savings_plans.select(F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"))
-    ipa = plans_with_assets(investment_plans, assets)
+    sources = LedgerSources(transactions, savings_plans, investment_plans, users, assets)
+    pairs = resolve_pairs(plan_pairs(successful_transactions(transactions, rules)), sources)
     u = users.select(F.col("id").alias("u_id"))
-    joined = (t.join(ipa, t["investment_plan_id"] == ipa["ip_id"], "left")
-               .join(p, t["plan_id"] == p["p_id"], "left")
-               .withColumn("owner_id", F.coalesce(F.col("p_user_id"), F.col("ip_user_id"))))
-    joined = joined.join(u, joined["owner_id"] == u["u_id"], "left")
+    joined = pairs.join(u, pairs["owner_id"] == u["u_id"], "left")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("pair_rows"))), F.lit(0)).cast("long")
+
     counts = joined.agg(
-        F.count_if(F.col("plan_id").isNotNull() & F.col("p_id").isNull()).alias("plan_not_found"),
-        F.count_if(F.col("investment_plan_id").isNotNull() & F.col("ip_id").isNull())
+        rows_where(F.col("plan_id").isNotNull() & F.col("p_id").isNull()).alias("plan_not_found"),
+        rows_where(F.col("investment_plan_id").isNotNull() & F.col("ip_id").isNull())
          .alias("investment_plan_not_found"),
-        F.count_if(F.col("ip_id").isNotNull() & (F.col("ip_asset_id").isNull() | F.col("a_id").isNull()))
+        rows_where(F.col("ip_id").isNotNull() & (F.col("ip_asset_id").isNull() | F.col("a_id").isNull()))
          .alias("asset_not_found"),
-        F.count_if(F.col("owner_id").isNotNull() & F.col("u_id").isNull()).alias("owner_not_found"),
-        F.count_if(F.col("plan_id").isNull() & F.col("investment_plan_id").isNull()).alias("no_plan_key"))
+        rows_where(F.col("owner_id").isNotNull() & F.col("u_id").isNull()).alias("owner_not_found"),
+        rows_where(F.col("plan_id").isNull() & F.col("investment_plan_id").isNull()).alias("no_plan_key"))
     checks = ["plan_not_found", "investment_plan_not_found", "asset_not_found",
               "owner_not_found", "no_plan_key"]
     stacked = ", ".join(f"'{c}', {c}" for c in checks)

@@ -1,19 +1,21 @@
 """Extraction of successful transactions into the 19-column raw ledger.
 
-The plan joins the transaction fact to its savings plan, investment plan
-(with its asset), owner and the owner's first transaction date. For scale:
+Everything the extract takes from the dimensions (plan options, asset,
+owner, the owner's name and dates, the owner's first transaction date)
+depends only on a transaction's (plan_id, investment_plan_id) pair. The
+plan therefore works on pairs:
 
 * the status filter is applied to the scan, so it is pushed into Parquet;
-* first transaction dates are computed from the fact pre-aggregated per
-  (plan, investment plan) pair, so that pass shuffles one row per pair and
-  task, not one per transaction;
-* users (with their first dates) are attached to both plan tables, and the
-  asset to the investment plans, before anything meets the fact; the fact
-  therefore goes through exactly two joins, one per plan key, and is never
-  shuffled on the owner;
-* those two joins are shuffled joins on the plan keys unless a side is
-  small enough to broadcast; AQE's skew handling splits the partitions of
-  the hot pooled account and of the NULL keys of these left joins.
+* the fact is reduced to one row per pair (with the pair's earliest date and
+  row count), combining map-side, so the pass shuffles one row per pair and
+  map task rather than one per transaction;
+* that pair table is resolved against savings plans, investment plans,
+  assets and users, and the owners' first dates are aggregated from it; all
+  these joins are between tables of dimension size;
+* the fact then meets the resolved pairs in a single join on the pair (NULL
+  keys matching NULL keys), so it is shuffled once, or not at all when AQE
+  finds the pair table small enough to broadcast. AQE's skew handling
+  splits the partitions of the hot pooled account and of the keyless pair.
 """
 
 from __future__ import annotations
@@ -69,27 +71,58 @@ def resolve_plans(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
              .withColumn("owner_id", F.coalesce(F.col("p_user_id"), F.col("ip_user_id"))))
 
 
+def plan_pairs(successful: DataFrame) -> DataFrame:
+    """One row per (plan_id, investment_plan_id) pair of the given transactions,
+    with the pair's earliest date and row count (NULL keys form pairs too)."""
+    return successful.groupBy("plan_id", "investment_plan_id").agg(
+        F.min("created_at").alias("pair_first"), F.count(F.lit(1)).alias("pair_rows"))
+
+
+def resolve_pairs(pairs: DataFrame, sources: LedgerSources) -> DataFrame:
+    """Plan pairs with both plans, the asset and the owner attached."""
+    p = sources.savings_plans.select(
+        F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"),
+        F.col("plan_option").alias("p_plan_option"))
+    ipa = plans_with_assets(sources.investment_plans, sources.assets)
+    return (pairs.join(ipa, pairs["investment_plan_id"] == ipa["ip_id"], "left")
+                 .join(p, pairs["plan_id"] == p["p_id"], "left")
+                 .withColumn("owner_id", F.coalesce(F.col("p_user_id"), F.col("ip_user_id"))))
+
+
+def resolve_plans_via_pairs(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Successful transactions with plans, asset and owner, joined through their pair.
+
+    Gives the same rows and columns as ``resolve_plans`` for a batch table,
+    but the fact goes through one join (on the pair, NULL matching NULL)
+    instead of one per plan key. Streams use ``resolve_plans``.
+    """
+    t = successful_transactions(sources.transactions, rules)
+    info = resolve_pairs(plan_pairs(t), sources).drop("pair_first", "pair_rows") \
+        .withColumnRenamed("plan_id", "_pair_plan").withColumnRenamed("investment_plan_id", "_pair_ip")
+    same_pair = (t["plan_id"].eqNullSafe(info["_pair_plan"])
+                 & t["investment_plan_id"].eqNullSafe(info["_pair_ip"]))
+    return t.join(info, same_pair, "left").drop("_pair_plan", "_pair_ip")
+
+
+def owner_first_dates(resolved_pairs: DataFrame) -> DataFrame:
+    """Earliest date and row count per owner, from resolved plan pairs."""
+    return (resolved_pairs.filter(F.col("owner_id").isNotNull())
+            .groupBy(F.col("owner_id").alias("user_id"))
+            .agg(F.min("pair_first").alias("first_transaction_date"),
+                 F.sum("pair_rows").cast("long").alias("transaction_count")))
+
+
 def first_transactions_by_owner(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
                                 transactions: DataFrame | None = None) -> DataFrame:
     """Earliest successful transaction date and transaction count per owner.
 
-    The fact is first reduced to one row per (plan, investment plan) pair,
-    with map-side combining, and only that small table is joined to the
-    plans to find owners.
+    Every successful row counts, whatever its type and even without an id.
+    The fact is reduced to plan pairs first, so only that small table meets
+    the plans.
     """
     t = successful_transactions(
         sources.transactions if transactions is None else transactions, rules)
-    pairs = t.groupBy("plan_id", "investment_plan_id").agg(
-        F.min("created_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    p = sources.savings_plans.select(F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"))
-    ip = sources.investment_plans.select(F.col("id").alias("ip_id"), F.col("user_id").alias("ip_user_id"))
-    owned = (pairs.join(ip, pairs["investment_plan_id"] == ip["ip_id"], "left")
-                  .join(p, pairs["plan_id"] == p["p_id"], "left")
-                  .withColumn("owner_id", F.coalesce(F.col("p_user_id"), F.col("ip_user_id"))))
-    return (owned.filter(F.col("owner_id").isNotNull())
-            .groupBy(F.col("owner_id").alias("user_id"))
-            .agg(F.min("_first").alias("first_transaction_date"),
-                 F.sum("_n").cast("long").alias("transaction_count")))
+    return owner_first_dates(resolve_pairs(plan_pairs(t), sources))
 
 
 def first_transactions(resolved: DataFrame) -> DataFrame:
@@ -143,10 +176,6 @@ def project_extract(joined: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> Da
     )
 
 
-_USER_COLUMNS = ["u_id", "first_name", "last_name", "u_created_at", "u_updated_at",
-                 "first_transaction_date"]
-
-
 def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The raw 19-column extract of successful transactions.
 
@@ -155,23 +184,18 @@ def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RU
     else the investment plan's; a savings plan whose user is unknown does
     not fall back to the investment plan's user.
     """
-    uft = users_with_first_dates(sources.users, first_transactions_by_owner(sources, rules))
-
-    def with_users(plans: DataFrame, key: str, prefix: str) -> DataFrame:
-        users = uft.select(*[F.col(c).alias(prefix + c) for c in _USER_COLUMNS])
-        return plans.join(users, plans[key] == users[prefix + "u_id"], "left")
-
-    ipa = with_users(plans_with_assets(sources.investment_plans, sources.assets), "ip_user_id", "ipu_")
-    p = with_users(sources.savings_plans.select(
-        F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"),
-        F.col("plan_option").alias("p_plan_option")), "p_user_id", "pu_")
     t = successful_transactions(sources.transactions, rules)
-    joined = (t.join(ipa, t["investment_plan_id"] == ipa["ip_id"], "left")
-               .join(p, t["plan_id"] == p["p_id"], "left"))
-    via_plan = F.col("p_user_id").isNotNull()
-    joined = joined.withColumns({c: F.when(via_plan, F.col("pu_" + c)).otherwise(F.col("ipu_" + c))
-                                 for c in _USER_COLUMNS})
-    return project_extract(joined, rules).select(*EXTRACT_COLUMNS)
+    pairs = resolve_pairs(plan_pairs(t), sources)
+    uft = users_with_first_dates(sources.users, owner_first_dates(pairs))
+    info = (pairs.join(uft, pairs["owner_id"] == uft["u_id"], "left")
+                 .select(F.col("plan_id").alias("_pair_plan"),
+                         F.col("investment_plan_id").alias("_pair_ip"),
+                         "ip_plan_option", "ip_maturity_date", "a_name", "a_maturity_date",
+                         "p_plan_option", "u_id", "first_name", "last_name", "u_created_at",
+                         "u_updated_at", "first_transaction_date"))
+    same_pair = (t["plan_id"].eqNullSafe(info["_pair_plan"])
+                 & t["investment_plan_id"].eqNullSafe(info["_pair_ip"]))
+    return project_extract(t.join(info, same_pair, "left"), rules).select(*EXTRACT_COLUMNS)
 
 
 def extract_resolved(resolved: DataFrame, first_dates: DataFrame | None, users: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.extract import (
-    extract_transactions, first_transactions_by_owner, maintenance_type, resolve_plans,
+    extract_transactions, first_transactions_by_owner, maintenance_type, resolve_plans_via_pairs,
     successful_transactions as keep_successful,
 )
 from tallyspark.operators.clean import clean_transactions
@@ -68,7 +68,7 @@ def maintenance_fee_reclassification(spark: SparkSession, tables_dir: str) -> Da
 def transaction_owner_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each successful transaction's owner and whether the owner is a known user."""
     sources = _sources(spark, tables_dir)
-    resolved = resolve_plans(sources)
+    resolved = resolve_plans_via_pairs(sources)
     users = sources.users.select(F.col("id").alias("known_user_id"))
     return (resolved.join(users, resolved["owner_id"] == users["known_user_id"], "left")
             .select(F.col("id").alias("transaction_id"),
@@ -80,7 +80,10 @@ def transaction_owner_resolution(spark: SparkSession, tables_dir: str) -> DataFr
 
 def investment_type_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each successful transaction's plan option label."""
-    return transaction_extract(spark, tables_dir).select("transaction_id", "investment_type")
+    resolved = resolve_plans_via_pairs(_sources(spark, tables_dir))
+    investment_type = (F.when(F.col("investment_plan_id").isNotNull(), F.col("ip_plan_option"))
+                        .when(F.col("plan_id").isNotNull(), F.col("p_plan_option")))
+    return resolved.select(F.col("id").alias("transaction_id"), investment_type.alias("investment_type"))
 
 
 def customer_first_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
