@@ -16,6 +16,7 @@ from tallyspark.functions.columns import (
     floor_days, iso_week_year, label_contains, month_index, round_half_even_2, sum_or_zero,
 )
 from tallyspark.operators.joins import attach_scalars
+from tallyspark.operators.ranks import nearest_rank_percentiles
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 from tallyspark.session import checkpoint_root
 
@@ -293,18 +294,19 @@ def repeat_depositors(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) ->
 
 
 def deposit_amount_percentiles(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Exact nearest-rank median and 90th percentile of GHS deposits per month.
+    """Exact nearest-rank median, 90th percentile and maximum of GHS deposits per month.
 
-    ``percentile_disc`` keeps a value-to-count map per group that merges
-    map-side, so its state grows with distinct amounts, not with rows.
+    Computed with ``nearest_rank_percentiles``, which never gathers a month
+    into one task, however busy the month; the maximum is the rank-n value.
     """
+    deps = _deposits(ledger, rules, dated=True).select(
+        F.col("transaction_cohort").alias("month"), "ghs_amount")
+    ranks = nearest_rank_percentiles(deps, "month", "ghs_amount",
+                                     {"p50": 0.5, "p90": 0.9, "max_deposit": 1.0})
     money = rules.money_type
-    return (_deposits(ledger, rules, dated=True)
-            .groupBy(F.col("transaction_cohort").alias("month")).agg(
-                _count().alias("deposit_count"),
-                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ghs_amount)").cast(money).alias("p50"),
-                F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY ghs_amount)").cast(money).alias("p90"),
-                F.max("ghs_amount").cast(money).alias("max_deposit")))
+    return ranks.select("month", F.col("n").cast("long").alias("deposit_count"),
+                        F.col("p50").cast(money), F.col("p90").cast(money),
+                        F.col("max_deposit").cast(money))
 
 
 def deposits_by_funding_source(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:

@@ -102,3 +102,22 @@ def test_forecast_extends_history(ledger):
     future = sorted(r.month for r in rows if r.kind == "forecast")
     assert len(future) == 3 and future[0] > max(r.month for r in history)
     assert all(r.ghs_deposits >= 0 for r in rows)
+
+
+def test_nearest_rank_percentiles_brute_force(spark):
+    import random
+    from tallyspark.operators.ranks import nearest_rank_percentiles
+    rng = random.Random(11)
+    # Made-up groups: one holds most rows, values repeat, one group has a single value.
+    rows = ([("big", rng.randint(0, 50)) for _ in range(3000)]
+            + [("small", rng.randint(-5, 5)) for _ in range(37)] + [("one", 42)])
+    df = spark.createDataFrame(rows, "g string, v int").repartition(5)
+    got = {r.g: r for r in nearest_rank_percentiles(df, "g", "v", {"p50": 0.5, "p90": 0.9, "p99": 0.99,
+                                                                  "top": 1.0}).collect()}
+    for g in ("big", "small", "one"):
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99), ("top", 1.0)):
+            rank = -(-int(q * 100) * n // 100)
+            assert got[g][name] == vals[rank - 1], (g, name)
+        assert got[g].n == n
