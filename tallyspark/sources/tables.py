@@ -44,3 +44,23 @@ def load_ledger_sources(spark: SparkSession, tables_dir: str) -> LedgerSources:
 def load_all_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """All seven source tables, keyed by table name."""
     return {name: read_table(spark, tables_dir, name) for name in SOURCE_TABLES}
+
+
+def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Read a source table registered in the Spark catalog, cast once to its declared schema."""
+    qualified = f"{database}.{name}" if database else name
+    df = spark.table(qualified)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[name].fields])
+
+
+def catalog_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """The tables of a catalog database (``SHOW TABLES``), one row each."""
+    tables = spark.catalog.listTables(database) if database else spark.catalog.listTables()
+    rows = [(t.name.lower(), t.tableType, bool(t.isTemporary)) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, table_type string, is_temporary boolean")
+
+
+def load_catalog_sources(spark: SparkSession, database: str | None = None) -> LedgerSources:
+    """The five ledger tables from the Spark catalog instead of Parquet files."""
+    return LedgerSources(*(read_catalog_table(spark, n, database) for n in
+                           ("wallet_transactions", "savings_plans", "investment_plans", "users", "assets")))

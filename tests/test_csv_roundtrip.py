@@ -64,3 +64,17 @@ def test_reporting_run_writes_three_stamped_outputs(spark, scratch):
         raise AssertionError("an existing output was overwritten")
     except Exception as err:  # the writer refuses existing folders
         assert "already exists" in str(err).lower() or "path_already_exists" in str(err).lower()
+
+
+def test_catalog_sources_give_the_same_ledger(spark, data_root):
+    from tallyspark.sources.tables import (
+        SOURCE_TABLES, catalog_tables, load_catalog_sources, load_ledger_sources, read_table,
+    )
+    folder = os.path.join(data_root, "sf0.001")
+    for name in SOURCE_TABLES:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    listed = {r.table_name for r in catalog_tables(spark).collect()}
+    assert set(SOURCE_TABLES) <= listed
+    a = processed_ledger(load_catalog_sources(spark))
+    b = processed_ledger(load_ledger_sources(spark, folder))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
