@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.session import prepare_session, run_folder
+from tallyspark.session import prepare_session, run_folder, use_rocksdb_state_store
 from tallyspark.sources.tables import load_ledger_sources
 from tallyspark.streaming import ledger_stream as LS
 from tallyspark.streaming.daily_deposits import start_daily_deposits
@@ -21,6 +21,7 @@ _TABLE_GLOB = "wallet_transactions.parquet"
 
 def _stream(spark: SparkSession, tables_dir: str):
     prepare_session(spark)
+    use_rocksdb_state_store(spark)
     return transaction_stream(spark, tables_dir, _TABLE_GLOB), load_ledger_sources(spark, tables_dir)
 
 

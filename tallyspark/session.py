@@ -50,3 +50,18 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> SparkSession:
+    """Keep streaming state in RocksDB, off the JVM heap and spilled to local disk.
+
+    Streaming aggregations here keep one entry per (month, customer) or per
+    type for as long as the stream runs, which outgrows a heap-backed store
+    on a large table. Set before a query first starts: a checkpoint keeps
+    the provider it was created with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return spark
