@@ -6,11 +6,21 @@ State is kept as numbered versions under one folder:
   row with the latest ``updated_at``) after N applied batches;
 * ``ledger/v=N``: the processed ledger over those current versions, so a
   transaction whose current status is no longer successful has no rows;
+* ``owners/v=N``: each owner's first successful transaction date over
+  those current versions;
 * ``commits/v=N``: one row naming the batch that produced version N.
 
 A version counts only once its commit row is written, so a run that stops
 halfway leaves the previous version in force, and a batch whose name is
 already committed is skipped. Re-applying or restarting is idempotent.
+
+A ledger row depends only on its own transaction and on its owner's first
+transaction date. After the first version, a batch therefore rebuilds the
+ledger rows of the ids it touches only; every other row is carried over,
+with its first date patched where its owner's first date moved. The per
+owner first dates are recomputed from the current versions through plan
+pairs (a scan with a map-side combined aggregate), so no whole owner is
+ever re-processed, however many rows it holds.
 """
 
 from __future__ import annotations
@@ -21,7 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tallyspark.operators.ledger import processed_ledger
+from tallyspark.operators.extract import extract_resolved, first_transactions_by_owner, resolve_plans
+from tallyspark.operators.joins import broadcast_if_bounded
+from tallyspark.operators.ledger import ledger_from_extract, processed_ledger
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 from tallyspark.sources.tables import LedgerSources
 
@@ -63,6 +75,44 @@ def latest_versions(rows: DataFrame) -> DataFrame:
             .select("_row.*"))
 
 
+def owner_first_dates(current: DataFrame, dims: LedgerSources,
+                      rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """First successful transaction date per owner over the current versions."""
+    return first_transactions_by_owner(dims, rules, transactions=current) \
+        .select("user_id", "first_transaction_date")
+
+
+def ledger_rows(rows: DataFrame, first_dates: DataFrame, dims: LedgerSources,
+                rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Ledger rows of some current transactions, given every owner's first date."""
+    extract = extract_resolved(resolve_plans(dims, rules, transactions=rows), first_dates,
+                               dims.users, rules)
+    return ledger_from_extract(extract, rules).select(*UPSERT_LEDGER_COLUMNS)
+
+
+def moved_first_dates(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Owners whose first date differs between two versions, with the new date."""
+    o = old.select(F.col("user_id").alias("_old_user"), F.col("first_transaction_date").alias("_old_first"))
+    joined = new.join(o, new["user_id"] == o["_old_user"], "full")
+    return (joined.filter(~F.col("first_transaction_date").eqNullSafe(F.col("_old_first")))
+            .select(F.coalesce("user_id", "_old_user").alias("_moved_user"),
+                    F.col("first_transaction_date").alias("_moved_first")))
+
+
+def patch_first_dates(ledger: DataFrame, moved: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Carry ledger rows over, replacing the first date of owners whose date moved.
+
+    The new date goes through the same epoch fill as in cleaning.
+    """
+    epoch = F.timestamp_seconds(F.lit(rules.fill_epoch_seconds))
+    m = broadcast_if_bounded(moved)
+    joined = ledger.join(m, ledger["customer_id"] == m["_moved_user"].cast("string"), "left")
+    return joined.withColumn(
+        "first_transaction_date",
+        F.when(F.col("_moved_user").isNotNull(), F.coalesce(F.col("_moved_first"), epoch))
+         .otherwise(F.col("first_transaction_date"))).select(*UPSERT_LEDGER_COLUMNS)
+
+
 def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_name: str,
                 dims: LedgerSources, rules: LedgerRules = DEFAULT_RULES) -> int:
     """Merge one batch; returns the version in force afterwards."""
@@ -71,12 +121,26 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_nam
     if batch_name in done:
         return version
     incoming = batch.select(*dims.transactions.columns)
-    if version:
-        incoming = spark.read.parquet(f"{state_dir}/transactions/v={version}").unionByName(incoming)
     new = version + 1
-    latest_versions(incoming).write.mode("overwrite").parquet(f"{state_dir}/transactions/v={new}")
-    current = spark.read.parquet(f"{state_dir}/transactions/v={new}")
-    ledger = processed_ledger(dims.with_transactions(current), rules).select(*UPSERT_LEDGER_COLUMNS)
+    if not version:
+        latest_versions(incoming).write.mode("overwrite").parquet(f"{state_dir}/transactions/v={new}")
+        current = spark.read.parquet(f"{state_dir}/transactions/v={new}")
+        owner_first_dates(current, dims, rules).write.mode("overwrite").parquet(f"{state_dir}/owners/v={new}")
+        ledger = processed_ledger(dims.with_transactions(current), rules).select(*UPSERT_LEDGER_COLUMNS)
+    else:
+        previous = spark.read.parquet(f"{state_dir}/transactions/v={version}")
+        ids = broadcast_if_bounded(incoming.filter(F.col("id").isNotNull()).select("id").distinct())
+        touched = latest_versions(previous.join(ids, "id", "left_semi").unionByName(incoming))
+        previous.join(ids, "id", "left_anti").unionByName(touched) \
+            .write.mode("overwrite").parquet(f"{state_dir}/transactions/v={new}")
+        current = spark.read.parquet(f"{state_dir}/transactions/v={new}")
+        owner_first_dates(current, dims, rules).write.mode("overwrite").parquet(f"{state_dir}/owners/v={new}")
+        first_dates = spark.read.parquet(f"{state_dir}/owners/v={new}")
+        moved = moved_first_dates(spark.read.parquet(f"{state_dir}/owners/v={version}"), first_dates)
+        kept = spark.read.parquet(f"{state_dir}/ledger/v={version}") \
+            .join(ids.withColumnRenamed("id", "transaction_id"), "transaction_id", "left_anti")
+        rebuilt = ledger_rows(current.join(ids, "id", "left_semi"), first_dates, dims, rules)
+        ledger = patch_first_dates(kept, moved, rules).unionByName(rebuilt)
     ledger.write.mode("overwrite").parquet(f"{state_dir}/ledger/v={new}")
     (spark.createDataFrame([(batch_name, new)], "batch_name string, version int")
      .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/commits/v={new}"))
