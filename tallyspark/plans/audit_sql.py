@@ -1,6 +1,9 @@
 """Plain-SQL statements of the audits, for cross-checking in DuckDB."""
 
+from pyspark.sql import types as T
+
 from tallyspark.plans.ledger_sql import LEDGER_CTES
+from tallyspark.schemas import SOURCE_SCHEMAS
 
 _TABLES = ["users", "savings_plans", "investment_plans", "assets", "wallet_transactions",
            "account_balance", "categories"]
@@ -90,3 +93,43 @@ APPROX_TOP_PLANS_SQL = _PLAN_COUNTS + """
 SELECT plan_kind, plan_id, CAST(row_count AS DOUBLE) FROM c
 WHERE row_count >= 0.01 * (SELECT COUNT(*) FROM t)
 """
+
+
+def _null_profile_sql(table: str, schema) -> str:
+    """Rows, missing values and blank strings of every column of one table."""
+    # Characters trimmed before a string counts as blank: space, tab, line
+    # feed, carriage return, form feed, vertical tab.
+    blank_chars = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+    parts = []
+    for field in schema.fields:
+        col = f'"{field.name}"'
+        missing = f"{col} IS NULL"
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            missing += f" OR isnan({col})"
+        blank = "FALSE"
+        if isinstance(field.dataType, T.StringType):
+            blank = f"coalesce(trim({col}, {blank_chars}) = '', FALSE)"
+        parts.append(f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
+                     f"COUNT(*) AS row_count, COUNT(*) FILTER (WHERE {missing}) AS null_count, "
+                     f"COUNT(*) FILTER (WHERE {blank}) AS empty_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _column_null_profile_sql() -> str:
+    return "\nUNION ALL\n".join(_null_profile_sql(t, SOURCE_SCHEMAS[t]) for t in _TABLES)
+
+
+COLUMN_NULL_PROFILE_SQL = _column_null_profile_sql()
+
+# Column names, positions and types as stored, from the SQL catalog, with the
+# engine's type names mapped to the lower-case names the audit reports.
+SOURCE_COLUMN_TYPES_SQL = f"""
+SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
+       CASE lower(data_type)
+            WHEN 'varchar' THEN 'string'
+            WHEN 'integer' THEN 'int'
+            WHEN 'timestamp with time zone' THEN 'timestamp'
+            ELSE lower(replace(data_type, ' ', '')) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ({", ".join(f"'{t}'" for t in _TABLES)})
+"""
