@@ -17,6 +17,7 @@ from tallyspark.functions.columns import (
 )
 from tallyspark.operators.joins import attach_scalars
 from tallyspark.operators.ranks import nearest_rank_percentiles
+from tallyspark.operators.running import running_totals
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 from tallyspark.session import checkpoint_root
 
@@ -60,34 +61,25 @@ def customer_running_balance(ledger: DataFrame, rules: LedgerRules = DEFAULT_RUL
     Rows are ordered per customer by date, id and type; tied rows are peers
     and share the balance that includes all of them. A busy customer (the
     pooled account, or ``unknown``) would put all its rows in one window
-    task, so the running sum is split by hour: the total of the customer's
-    earlier hours (a small per-hour aggregate) plus the running sum inside
-    the hour.
+    task, so the sums run over range slices of the ordered ledger with
+    per-slice offsets (``operators/running.py``).
 
-    Both parts read the same narrow projection of the ledger, so it is
-    checkpointed once to the shared checkpoint folder: the ledger is built
-    once, and a lost executor re-reads the checkpoint instead of the sources.
+    The slices and their offsets read the same narrow projection of the
+    ledger, so it is checkpointed once to the shared checkpoint folder: the
+    ledger is built once, the range slices are the same for every reader,
+    and a lost executor re-reads the checkpoint instead of the sources.
     """
     checkpoint_root(ledger.sparkSession)
     order = ["transaction_date", "transaction_id", "transaction_type"]
     rows = (ledger.select("customer_id", *order, "ghs_cash_flow", "usd_cash_flow")
-                  .withColumn("_hour", F.date_trunc("hour", F.col("transaction_date")))
                   .checkpoint(eager=True))
-    hours = (rows.groupBy("customer_id", "_hour")
-             .agg(F.sum("ghs_cash_flow").alias("_ghs_hour"), F.sum("usd_cash_flow").alias("_usd_hour")))
-    earlier = Window.partitionBy("customer_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("customer_id", "_hour",
-                         F.coalesce(F.sum("_ghs_hour").over(earlier), F.lit(0)).alias("_ghs_before"),
-                         F.coalesce(F.sum("_usd_hour").over(earlier), F.lit(0)).alias("_usd_before"))
-    within = Window.partitionBy("customer_id", "_hour").orderBy(*order)
-    rows = rows.withColumns({"_ghs_within": F.sum("ghs_cash_flow").over(within),
-                             "_usd_within": F.sum("usd_cash_flow").over(within)})
-    joined = rows.join(hours, ["customer_id", "_hour"], "inner")
-    return joined.select(
+    balances = running_totals(rows, ["customer_id"], order,
+                              {"ghs_balance": "ghs_cash_flow", "usd_balance": "usd_cash_flow"})
+    return balances.select(
         "customer_id", "transaction_date", "transaction_id", "transaction_type",
         "ghs_cash_flow", "usd_cash_flow",
-        (F.col("_ghs_before") + F.col("_ghs_within")).cast(rules.total_type).alias("ghs_balance"),
-        (F.col("_usd_before") + F.col("_usd_within")).cast(rules.total_type).alias("usd_balance"))
+        F.col("ghs_balance").cast(rules.total_type).alias("ghs_balance"),
+        F.col("usd_balance").cast(rules.total_type).alias("usd_balance"))
 
 
 def asset_flows(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
