@@ -9,10 +9,18 @@ The only cross-row value of a ledger row is the owner's first transaction
 date, and a late row can move it earlier. Each batch therefore stores its
 ledger rows without that date plus per-owner partial minimums; reading the
 ledger combines the partials into one minimum per owner and attaches it.
+
+Per-batch outputs accumulate as the stream runs. ``compact_first_dates``
+and ``compact_keyed_totals`` fold every batch up to a given one into a
+snapshot (one row per owner or key), written before its commit marker;
+readers take the newest committed snapshot plus only the later batches, so
+reading costs the snapshot and the recent batches, not the whole history.
+Nothing is deleted; older batch folders can be expired by retention.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,13 +63,67 @@ def start_ledger_stream(stream: DataFrame, dims: LedgerSources, state_dir: str,
     return writer.start()
 
 
+def compacted_upto(spark: SparkSession, state_dir: str, kind: str) -> int | None:
+    """The newest batch id folded into a committed snapshot of ``kind``, if any."""
+    try:
+        marks = spark.read.parquet(f"{state_dir}/compactions/{kind}")
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("upto")).first()[0]
+
+
+def _batches_since_snapshot(spark: SparkSession, state_dir: str, kind: str,
+                            upto: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Per-batch outputs of ``kind`` newer than the committed snapshot (and at
+    most ``upto``), and that snapshot."""
+    batches = spark.read.parquet(f"{state_dir}/{kind}")
+    if upto is not None:
+        batches = batches.filter(F.col("batch_id") <= F.lit(upto))
+    done = compacted_upto(spark, state_dir, kind)
+    if done is None:
+        return batches, None
+    snapshot = spark.read.parquet(f"{state_dir}/compacted/{kind}/upto={done}")
+    return batches.filter(F.col("batch_id") > F.lit(done)), snapshot
+
+
+def _commit_snapshot(spark: SparkSession, state_dir: str, kind: str, snapshot: DataFrame,
+                     upto: int) -> None:
+    snapshot.write.mode("overwrite").parquet(f"{state_dir}/compacted/{kind}/upto={upto}")
+    (spark.createDataFrame([(True,)], "committed boolean").coalesce(1)
+     .write.mode("overwrite").parquet(f"{state_dir}/compactions/{kind}/upto={upto}"))
+
+
+def _last_batch(spark: SparkSession, state_dir: str, kind: str) -> int:
+    return spark.read.parquet(f"{state_dir}/{kind}").agg(F.max("batch_id")).first()[0]
+
+
+def owner_first_dates(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame:
+    """One first transaction date per owner, from the snapshot and later partials."""
+    batches, snapshot = _batches_since_snapshot(spark, state_dir, "first_dates", upto)
+    partials = batches.select("user_id", "first_transaction_date")
+    if snapshot is not None:
+        partials = partials.unionByName(snapshot)
+    return partials.groupBy("user_id").agg(F.min("first_transaction_date").alias("first_transaction_date"))
+
+
+def compact_first_dates(spark: SparkSession, state_dir: str, upto: int | None = None) -> int:
+    """Fold the owners' partial first dates of batches up to ``upto`` into a snapshot.
+
+    ``upto`` defaults to the newest batch written, which is right once the
+    query has stopped; while it runs, pass a batch id it has committed
+    (``query.lastProgress["batchId"]``). Returns the batch id folded up to.
+    """
+    upto = _last_batch(spark, state_dir, "first_dates") if upto is None else upto
+    _commit_snapshot(spark, state_dir, "first_dates", owner_first_dates(spark, state_dir, upto), upto)
+    return upto
+
+
 def read_stream_ledger(spark: SparkSession, state_dir: str,
                        rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The ledger as maintained so far, with first transaction dates attached."""
     rows = spark.read.parquet(f"{state_dir}/rows").drop("batch_id")
-    firsts = (spark.read.parquet(f"{state_dir}/first_dates")
-              .groupBy(F.col("user_id").cast("string").alias("_owner"))
-              .agg(F.min("first_transaction_date").alias("_first")))
+    firsts = owner_first_dates(spark, state_dir).select(
+        F.col("user_id").cast("string").alias("_owner"), F.col("first_transaction_date").alias("_first"))
     epoch = F.timestamp_seconds(F.lit(rules.fill_epoch_seconds))
     joined = rows.join(firsts, rows["customer_id"] == firsts["_owner"], "left")
     return joined.withColumn("first_transaction_date", F.coalesce(F.col("_first"), epoch)) \
@@ -94,14 +156,33 @@ def start_keyed_totals_stream(stream: DataFrame, dims: LedgerSources, keys: list
 
 
 def read_keyed_totals(spark: SparkSession, state_dir: str, keys: list[str],
-                      values: list[str]) -> DataFrame:
-    """The current value of every key: its update from the latest batch."""
-    updates = spark.read.parquet(f"{state_dir}/updates")
+                      values: list[str], upto: int | None = None) -> DataFrame:
+    """The current value of every key: its update from the latest batch
+    (the committed snapshot counting as its batch)."""
+    updates, snapshot = _batches_since_snapshot(spark, state_dir, "updates", upto)
+    updates = updates.withColumn("batch_id", F.col("batch_id").cast("long"))
+    if snapshot is not None:
+        done = compacted_upto(spark, state_dir, "updates")
+        updates = updates.unionByName(snapshot.withColumn("batch_id", F.lit(done).cast("long")))
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return (updates.groupBy(*keys).agg(latest.alias("_v"))
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
 
 
+def compact_keyed_totals(spark: SparkSession, state_dir: str, keys: list[str],
+                         values: list[str], upto: int | None = None) -> int:
+    """Fold the updates of batches up to ``upto`` into one row per key.
+
+    ``upto`` defaults to the newest batch written (for a stopped query);
+    while the query runs, pass a batch id it has committed. Returns the
+    batch id folded up to.
+    """
+    upto = _last_batch(spark, state_dir, "updates") if upto is None else upto
+    _commit_snapshot(spark, state_dir, "updates",
+                     read_keyed_totals(spark, state_dir, keys, values, upto), upto)
+    return upto
+
+
 def deposit_cohort_state(stream: DataFrame, dims: LedgerSources, state_dir: str,
                          rules: LedgerRules = DEFAULT_RULES, available_now: bool = True) -> StreamingQuery:
     """Per (month, customer) deposit counts and sums, kept in streaming state."""
@@ -113,11 +194,18 @@ def deposit_cohort_state(stream: DataFrame, dims: LedgerSources, state_dir: str,
         state_dir, deposit, rules, available_now)
 
 
+_COHORT_KEYS = ["transaction_cohort", "customer_id"]
+_COHORT_VALUES = ["deposit_count", "ghs_total"]
+
+
+def compact_deposit_cohorts(spark: SparkSession, state_dir: str, upto: int | None = None) -> int:
+    return compact_keyed_totals(spark, state_dir, _COHORT_KEYS, _COHORT_VALUES, upto)
+
+
 def read_deposit_cohorts(spark: SparkSession, state_dir: str,
                          rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The monthly deposit report from the per-customer state."""
-    cur = read_keyed_totals(spark, state_dir, ["transaction_cohort", "customer_id"],
-                            ["deposit_count", "ghs_total"])
+    cur = read_keyed_totals(spark, state_dir, _COHORT_KEYS, _COHORT_VALUES)
     total = F.sum("ghs_total")
     return (cur.groupBy(F.col("transaction_cohort").alias("Transaction_Cohort"))
             .agg(F.count(F.lit(1)).alias("Unique_Customers"),
@@ -142,6 +230,10 @@ def type_totals_state(stream: DataFrame, dims: LedgerSources, state_dir: str,
         state_dir, None, rules, available_now)
 
 
+def compact_type_totals(spark: SparkSession, state_dir: str, upto: int | None = None) -> int:
+    return compact_keyed_totals(spark, state_dir, ["transaction_type"], _TOTAL_VALUES, upto)
+
+
 def read_type_totals(spark: SparkSession, state_dir: str,
                      rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     cur = read_keyed_totals(spark, state_dir, ["transaction_type"], _TOTAL_VALUES)

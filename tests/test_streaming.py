@@ -110,3 +110,36 @@ def test_daily_deposits_emit_finished_days_and_drop_late_rows(spark, scratch):
     # file arrives after its day was emitted and is dropped; later days are still open.
     assert got == {"2024-05-01": (2, Decimal("15.00")), "2024-05-02": (1, Decimal("7.00")),
                    "2024-05-05": (1, Decimal("2.00"))}
+
+
+def test_compacted_state_reads_the_same(spark, feed, scratch):
+    tables, _, landing, files = feed
+    dims = load_ledger_sources(spark, tables)
+    ledger_state = os.path.join(scratch, "ledger")
+    cohorts = os.path.join(scratch, "cohorts")
+    totals = os.path.join(scratch, "totals")
+
+    def run_and_check():
+        stream = transaction_stream(spark, landing, max_files_per_trigger=1)
+        LS.start_ledger_stream(stream, dims, ledger_state).awaitTermination()
+        LS.deposit_cohort_state(stream, dims, cohorts).awaitTermination()
+        LS.type_totals_state(stream, dims, totals).awaitTermination()
+        expected = processed_ledger(dims.with_transactions(spark.read.parquet(landing)))
+        _same(LS.read_stream_ledger(spark, ledger_state), expected)
+        _same(LS.read_deposit_cohorts(spark, cohorts), cohort_report(expected))
+        _same(LS.read_type_totals(spark, totals), ledger_totals_by_type(expected))
+
+    _arrive(files, landing, 2)
+    run_and_check()
+    assert LS.compact_first_dates(spark, ledger_state) == 1
+    LS.compact_deposit_cohorts(spark, cohorts)
+    LS.compact_type_totals(spark, totals)
+    run_and_check()
+    # Later files move first dates and totals after the snapshot.
+    _arrive(files, landing, 4)
+    run_and_check()
+    assert LS.compact_first_dates(spark, ledger_state) == 3
+    LS.compact_deposit_cohorts(spark, cohorts)
+    LS.compact_type_totals(spark, totals)
+    assert LS.compacted_upto(spark, cohorts, "updates") == 3
+    run_and_check()
