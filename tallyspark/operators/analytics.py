@@ -19,7 +19,6 @@ from tallyspark.operators.joins import attach_scalars
 from tallyspark.operators.ranks import nearest_rank_percentiles
 from tallyspark.operators.running import running_totals
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
-from tallyspark.session import checkpoint_root
 
 
 def _is(kind: str) -> Column:
@@ -62,17 +61,12 @@ def customer_running_balance(ledger: DataFrame, rules: LedgerRules = DEFAULT_RUL
     and share the balance that includes all of them. A busy customer (the
     pooled account, or ``unknown``) would put all its rows in one window
     task, so the sums run over range slices of the ordered ledger with
-    per-slice offsets (``operators/running.py``).
-
-    The slices and their offsets read the same narrow projection of the
-    ledger, so it is checkpointed once to the shared checkpoint folder: the
-    ledger is built once, the range slices are the same for every reader,
-    and a lost executor re-reads the checkpoint instead of the sources.
+    per-slice offsets (``operators/running.py``), which checkpoints the
+    sliced narrow projection once: the ledger is built once, and a lost
+    executor re-reads the checkpoint instead of the sources.
     """
-    checkpoint_root(ledger.sparkSession)
     order = ["transaction_date", "transaction_id", "transaction_type"]
-    rows = (ledger.select("customer_id", *order, "ghs_cash_flow", "usd_cash_flow")
-                  .checkpoint(eager=True))
+    rows = ledger.select("customer_id", *order, "ghs_cash_flow", "usd_cash_flow")
     balances = running_totals(rows, ["customer_id"], order,
                               {"ghs_balance": "ghs_cash_flow", "usd_balance": "usd_cash_flow"})
     return balances.select(

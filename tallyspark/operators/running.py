@@ -13,9 +13,10 @@ rows. Instead:
    the slice.
 
 Rows with equal (group, order) keys are peers and share the total that
-includes all of them, as in SQL's default RANGE frame. The input should be
-deterministic (a table or checkpoint), so a recomputed task sees the same
-slices.
+includes all of them, as in SQL's default RANGE frame. The sliced rows are
+checkpointed once to the shared checkpoint folder, so the running sums and
+the slice totals read the same slice id for every row, whatever tasks are
+recomputed, and the input is computed once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import checkpoint_root
+
 
 def running_totals(rows: DataFrame, group: list[str], order: list[str],
                    values: dict[str, str]) -> DataFrame:
@@ -34,8 +37,11 @@ def running_totals(rows: DataFrame, group: list[str], order: list[str],
     final join is on exactly the keys the slice window is partitioned by, so
     only the small offset table is shuffled for it.
     """
+    checkpoint_root(rows.sparkSession)
     keyed = rows.withColumn("_group", F.struct(*group))
-    ranged = keyed.repartitionByRange("_group", *order).withColumn("_slice", F.spark_partition_id())
+    ranged = (keyed.repartitionByRange("_group", *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
     within = Window.partitionBy("_slice", "_group").orderBy(*order)
     ranged = ranged.withColumns({f"_in_{name}": F.sum(col).over(within) for name, col in values.items()})
     slices = ranged.groupBy("_slice", "_group").agg(
