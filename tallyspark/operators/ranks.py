@@ -13,7 +13,8 @@ The percentile ``q`` of ``n`` ordered values is the value at position
    positions cover the wanted rank.
 
 No step holds more than one range slice, and the offset table has at most
-one row per slice and group.
+one row per slice and group. The sliced counts are checkpointed once, so
+every reader sees the same slice of every count, whatever is recomputed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import checkpoint_root
+
 
 def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
                              quantiles: dict[str, float]) -> DataFrame:
@@ -32,7 +35,10 @@ def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
     fraction ``q``), so no floating-point rounding moves a rank.
     """
     counts = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(group, value).withColumn("_slice", F.spark_partition_id())
+    checkpoint_root(values.sparkSession)
+    ranged = (counts.repartitionByRange(group, value)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
     within = Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_run", F.sum("_c").over(within))
     slices = ranged.groupBy("_slice", group).agg(F.sum("_c").alias("_slice_rows"))

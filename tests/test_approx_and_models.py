@@ -112,8 +112,14 @@ def test_nearest_rank_percentiles_brute_force(spark):
     rows = ([("big", rng.randint(0, 50)) for _ in range(3000)]
             + [("small", rng.randint(-5, 5)) for _ in range(37)] + [("one", 42)])
     df = spark.createDataFrame(rows, "g string, v int").repartition(5)
-    got = {r.g: r for r in nearest_rank_percentiles(df, "g", "v", {"p50": 0.5, "p90": 0.9, "p99": 0.99,
-                                                                  "top": 1.0}).collect()}
+    # Keep every range slice, as on a large table, so the big group spans
+    # several slices instead of being coalesced into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.g: r for r in nearest_rank_percentiles(
+            df, "g", "v", {"p50": 0.5, "p90": 0.9, "p99": 0.99, "top": 1.0}).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for g in ("big", "small", "one"):
         vals = sorted(v for k, v in rows if k == g)
         n = len(vals)
