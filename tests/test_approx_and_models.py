@@ -127,3 +127,18 @@ def test_nearest_rank_percentiles_brute_force(spark):
             rank = -(-int(q * 100) * n // 100)
             assert got[g][name] == vals[rank - 1], (g, name)
         assert got[g].n == n
+
+
+def test_models_score_after_the_session_recorded_an_observation(spark, data_root):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from tallyspark.plans import model_jobs
+
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 5
+    folder = os.path.join(data_root, "sf0.001")
+    # Collect every column, so the models' scoring really runs.
+    assert len(model_jobs.early_withdrawal_propensity(spark, folder).collect()) > 0
+    assert len(model_jobs.customer_segments(spark, folder).collect()) > 0
