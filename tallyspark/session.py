@@ -52,6 +52,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`run_folder` made, once nothing reads it any more."""
+    if not path.startswith(f"{checkpoint_root(spark)}/"):
+        raise ValueError(f"not a run folder: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
