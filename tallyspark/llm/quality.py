@@ -2,10 +2,9 @@
 
 A character n-gram model with interpolated modified Kneser-Ney smoothing is
 fitted on texts that people have marked as good. Text that such a model finds
-hard to predict (encoding debris, shouting, table fragments) and text that it
-finds far too easy (one word over and over) is of low quality. What counts as
-usual differs by language, so the accepted range of perplexity is bounded by
-quantiles of the trusted documents of each language.
+hard to predict, such as encoding debris, shouting and table fragments, is of
+low quality. How well text can be predicted differs by language, so the limit
+comes from quantiles of the trusted documents of each language.
 """
 
 from __future__ import annotations
@@ -24,22 +23,26 @@ from tallyspark.llm.symbols import (
 from tallyspark.session import checkpoint_root
 
 ORDER = 4
+PRIOR_CHARS = 50
+LEAST_DOCUMENTS = 30
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log probabilities (base 10) of the n-grams of each length, and the range kept.
+    """Log probabilities (base 10) of the n-grams of each length, and what perplexity is accepted.
 
     ``tables[k]`` holds, for n-grams of k + 1 symbols seen in training, their
     codes and log probabilities; ``backoffs[k]`` the log weight that the
     shorter context gets after each seen context of k + 1 symbols. At most
-    ``SIZE ** ORDER`` entries, whatever the corpus.
+    ``SIZE ** ORDER`` entries, whatever the corpus. ``usual`` is the mean log
+    probability of a character of the training texts.
     """
 
     alphabet: list[int]
     tables: list[tuple[np.ndarray, np.ndarray]]
     backoffs: list[tuple[np.ndarray, np.ndarray]]
-    ranges: dict[str | None, tuple[float, float]]
+    usual: float
+    limits: dict[str | None, float]
 
     def dense(self) -> np.ndarray:
         """Log probability of every possible n-gram of full length."""
@@ -98,7 +101,7 @@ def _arrays(table: DataFrame, code: str, value: str) -> tuple[np.ndarray, np.nda
 
 
 def fit(texts: DataFrame) -> QualityModel:
-    """Fit the model on a table of trusted ``text``, without ranges yet.
+    """Fit the model on a table of trusted ``text``, without limits yet.
 
     The highest order uses occurrence counts; each lower one counts the
     distinct symbols that precede an n-gram.
@@ -117,11 +120,17 @@ def fit(texts: DataFrame) -> QualityModel:
         tables.append(_arrays(lower, "gram", "p"))
         if k > 1:
             backoffs.append(_arrays(weights, "context", "weight"))
-    return QualityModel(alphabet, tables, backoffs, {})
+    usual = (counts[ORDER].join(lower, "gram")
+             .agg(F.sum(F.col("n") * F.log10("p")) / F.sum("n")).first()[0])
+    return QualityModel(alphabet, tables, backoffs, usual or 0.0, {})
 
 
 def perplexity(spark: SparkSession, model: QualityModel, text: Column) -> Column:
-    """Perplexity per character of a text, its end included; null counts as empty."""
+    """Perplexity per character of a text, its end included; null counts as empty.
+
+    A short text says little, so each text is scored as if it followed
+    ``PRIOR_CHARS`` characters of usual trusted text.
+    """
     shared = spark.sparkContext.broadcast(model)
     ready: list = []
 
@@ -131,47 +140,51 @@ def perplexity(spark: SparkSession, model: QualityModel, text: Column) -> Column
             ready.extend((symbol_table(shared.value.alphabet), shared.value.dense()))
         symbols, logs = ready
         for batch in texts:
-            found = []
+            found = [np.zeros(0)]
             for _, part in chunks(batch.fillna("").tolist()):
                 codes, starts, ends = encode(part, symbols, ORDER)
-                found.append(np.power(10.0, -sums_per_text(logs[codes], starts, ends) / (ends - starts)))
-            yield pd.Series(np.concatenate(found) if found else np.zeros(0))
+                total = sums_per_text(logs[codes], starts, ends) + PRIOR_CHARS * shared.value.usual
+                found.append(np.power(10.0, -total / (ends - starts + PRIOR_CHARS)))
+            yield pd.Series(np.concatenate(found))
 
     return score(text)
 
 
-def fit_with_ranges(documents: DataFrame, labels: DataFrame, training_documents: int = 4000,
-                    low: float = 0.001, high: float = 0.995) -> tuple[QualityModel, DataFrame]:
-    """Fit on documents labelled good and set each language's accepted range.
+def fit_with_limits(documents: DataFrame, labels: DataFrame,
+                    training_documents: int = 4000) -> tuple[QualityModel, DataFrame]:
+    """Fit on documents labelled good and set each language's highest accepted perplexity.
 
-    ``training_documents`` bounds the sample that fits the model (those with
-    the smallest hash of their id). The ranges come from all documents
-    labelled good. Documents in a language without any, or without a
-    language, use the range of all good documents together; with no good
-    document at all, everything is accepted. Returns the model and every
-    document's id, language and perplexity.
+    Half of the good documents, chosen by a hash of their id, fit the model;
+    ``training_documents`` bounds how many of them. All of the other half set
+    the limits: twice as far above the 95% quantile as that is above the
+    median, in logarithms, so a limit rests on many documents and few good
+    ones exceed it. A language with fewer than ``LEAST_DOCUMENTS`` of them, or none given,
+    uses the limit of all languages together; without any good document,
+    everything is accepted. Returns the model and every document's id,
+    language and perplexity.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    sample = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
+    fits = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    sample = good.where(fits).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
     model = fit(documents.join(F.broadcast(sample), "doc_id", "left_semi"))
     scored = documents.select("doc_id", "lang", perplexity(spark, model, F.col("text")).alias("perplexity")).checkpoint()
-    bounds = [F.percentile("perplexity", F.lit(q)).alias(name) for name, q in (("low", low), ("high", high))]
-    ranges = (scored.join(good, "doc_id", "left_semi").rollup("lang")
-              .agg(F.grouping("lang").alias("every"), *bounds).where("every = 1 or lang is not null"))
-    found = {None if row.every else row.lang: (row.low, row.high) for row in ranges.collect() if row.low is not None}
-    return replace(model, ranges=found), scored
+    quantiles = (scored.join(good.where(~fits), "doc_id", "left_semi").rollup("lang")
+                 .agg(F.grouping("lang").alias("every"), F.count("*").alias("n"),
+                      F.percentile("perplexity", F.array(F.lit(0.5), F.lit(0.95))).alias("q"))
+                 .where(f"every = 1 or (lang is not null and n >= {LEAST_DOCUMENTS})"))
+    limits = {None if row.every else row.lang: row.q[1] ** 3 / row.q[0] ** 2 for row in quantiles.collect() if row.q}
+    return replace(model, limits=limits), scored
 
 
 def accepted(model: QualityModel, lang: Column, score: Column) -> Column:
-    """Whether a perplexity lies in its language's accepted range."""
-    every = model.ranges.get(None, (0.0, float("inf")))
-    result = score.between(*every)
-    for name, bounds in model.ranges.items():
+    """Whether a perplexity is within its language's limit."""
+    limit = F.lit(model.limits.get(None, float("inf")))
+    for name, value in model.limits.items():
         if name is not None:
-            result = F.when(lang == name, score.between(*bounds)).otherwise(result)
-    return result
+            limit = F.when(lang == name, value).otherwise(limit)
+    return score <= limit
 
 
 def classify_documents(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
@@ -179,7 +192,7 @@ def classify_documents(documents: DataFrame, labels: DataFrame, **options) -> Da
 
     A null text counts as an empty one; repeated rows are each classified.
     """
-    model, scored = fit_with_ranges(documents, labels, **options)
+    model, scored = fit_with_limits(documents, labels, **options)
     return scored.withColumn("keep", accepted(model, F.col("lang"), F.col("perplexity")))
 
 
@@ -189,6 +202,6 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame, **options) -> D
     Texts are scored again while they are filtered, which costs less than
     shuffling them to join the scores.
     """
-    model, _ = fit_with_ranges(documents, labels, **options)
+    model, _ = fit_with_limits(documents, labels, **options)
     score = perplexity(documents.sparkSession, model, F.col("text"))
     return documents.where(accepted(model, F.col("lang"), score))
