@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, packing, quality, secrets, simhash
+from tallyspark.llm import decontaminate, packing, pii, quality, secrets, sharding, simhash, suffix_tree
 
 SEQUENCE_TOKENS = 4096
+SHARDS = 8
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -31,6 +33,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secrets.scan_report(_table(spark, tables_dir, "documents"))
 
 
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, by format and by context."""
+    return pii.personal_data(_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in two bits at most."""
     return simhash.group_near_duplicates(_table(spark, tables_dir, "documents"))
@@ -45,3 +52,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark passages, with the items they leak."""
     return decontaminate.contaminated_documents(_table(spark, tables_dir, "documents"),
                                                 _table(spark, tables_dir, "benchmark"))
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a suffix tree, and by word frequency alone."""
+    return suffix_tree.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, near in metadata, copies together."""
+    dealt = sharding.shard_documents(_table(spark, tables_dir, "documents"), shards=SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))

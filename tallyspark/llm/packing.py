@@ -25,8 +25,8 @@ from tallyspark.session import checkpoint_root
 
 END_ID = 1
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_ENDS_IN_WORD = re.compile(rb"(.*[a-z0-9])([.,])", re.DOTALL)
-_CACHED_WORDS = 1_200_000
+_MARKS_AT_END = re.compile(rb"[!-&(-/:-@\[-`{-~]+$")
+_CACHED_WORDS = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,10 @@ class Run:
 class _Tokens:
     """Token ids of texts as little-endian 32-bit numbers, with a memory of words.
 
-    The tokenizer ignores case and never joins text across white space, so
-    each different word is tokenized once. Texts that may hold the name of a
-    special token are tokenized whole.
+    The tokenizer ignores case and never joins text across white space, nor
+    letters with the punctuation after them, so each different word is
+    tokenized once. Texts that may hold the name of a special token are
+    tokenized whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -74,12 +75,17 @@ class _Tokens:
             pass
         if len(known) > _CACHED_WORDS:
             known.clear()
-        new = {w for w in words if w not in known}
-        stops = {w: m for w in new if (m := _ENDS_IN_WORD.fullmatch(w))}
-        plain = {*(new - stops.keys()), *(m[1] for m in stops.values()), *(m[2] for m in stops.values())}
-        plain = [w for w in plain if w not in known]
-        known.update(zip(plain, self._encode([w.decode() for w in plain])))
-        known.update((w, known[m[1]] + known[m[2]]) for w, m in stops.items())
+        new, split = set(), {}
+        for word in {w for w in words if w not in known}:
+            marks = _MARKS_AT_END.search(word)
+            if marks and word[:marks.start()].decode().lower().isalpha():
+                split[word] = word[:marks.start()], marks[0]
+                new.update(split[word])
+            else:
+                new.add(word)
+        new = [w for w in new if w not in known]
+        known.update(zip(new, self._encode([w.decode() for w in new])))
+        known.update((word, known[letters] + known[marks]) for word, (letters, marks) in split.items())
         return b"".join(map(known.__getitem__, words))
 
 

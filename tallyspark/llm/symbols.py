@@ -43,8 +43,8 @@ def learn_alphabet(texts: DataFrame, column: str) -> list[int]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in chunks(batch[column].fillna("").tolist()):
-                point, n = np.unique(code_points("".join(part)), return_counts=True)
-                yield pd.DataFrame({"point": point.astype("int64"), "n": n})
+                n = np.bincount(code_points("".join(part)))
+                yield pd.DataFrame({"point": np.flatnonzero(n), "n": n[n > 0]})
 
     counted = (texts.select(column).mapInPandas(count, "point long, n long")
                .groupBy("point").agg(F.sum("n").alias("n"))
