@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontaminate, packing, pii, quality, secrets, sharding, simhash, suffix_tree
+from tallyspark.llm import (
+    decontaminate, html_text, itq, packing, pii, quality, secrets, sharding, simhash, suffix_tree,
+)
 
 SEQUENCE_TOKENS = 4096
 SHARDS = 8
@@ -64,3 +66,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     dealt = sharding.shard_documents(_table(spark, tables_dir, "documents"), shards=SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return itq.link_embeddings(_table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(_table(spark, tables_dir, "pages"))
