@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -89,6 +90,12 @@ class _Tokens:
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _tokens(tokenizer_json: str) -> _Tokens:
+    """One per worker process, so that its memory of words outlives a task."""
+    return _Tokens(tokenizer_json)
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, sequence_length: int) -> DataFrame:
     """Tokenise whole texts and cut only those longer than a sequence.
 
@@ -97,16 +104,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, sequence_length: int
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
-    ready: list[_Tokens] = []
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not ready:
-            ready.append(_Tokens(shared.value))
+        tokens = _tokens(shared.value)
         end, width = END_ID.to_bytes(4, "little"), 4 * sequence_length
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = ready[0](text or "") + end
+                ids = tokens(text or "") + end
                 rows += [(doc_id, n, at // 4, min(width, len(ids) - at) // 4, zlib.crc32(ids[at:at + width]))
                          for n, at in enumerate(range(0, len(ids), width))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
