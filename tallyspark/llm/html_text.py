@@ -22,9 +22,11 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.sampling import hash_sample
+
 #: Elements that start and end blocks of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -274,10 +276,10 @@ def lay_out(texts: list[str], rng: random.Random) -> tuple[list[Node], np.ndarra
 
 
 def train(pages: DataFrame, sample_pages: int = 300, layouts: int = 1500) -> Trees:
-    """Fit the trees on new layouts of the texts of ``sample_pages`` pages."""
+    """Fit the trees on new layouts of the texts of about ``sample_pages`` pages."""
     spark = pages.sparkSession
     texts: list[str] = []
-    for row in pages.where("html <> ''").orderBy(F.xxhash64("html"), "page_id").limit(sample_pages).select("html").collect():
+    for row in hash_sample(pages.where("html <> ''"), "page_id", sample_pages).select("html").collect():
         nodes = parse(row.html)
         texts += [t for t in blocks(nodes, np.ones(len(nodes), dtype=bool)).split("\n\n") if t]
     rng, rows = random.Random(11), []

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.sampling import hash_sample
 from tallyspark.llm.symbols import (
     BITS, SIZE, chunks, encode, learn_alphabet, own_positions, sums_per_text, symbol_table,
 )
@@ -155,7 +156,7 @@ def fit_with_limits(documents: DataFrame, labels: DataFrame,
     """Fit on documents labelled good and set each language's highest accepted perplexity.
 
     Half of the good documents, chosen by a hash of their id, fit the model;
-    ``training_documents`` bounds how many of them. All of the other half set
+    about ``training_documents`` of them at most. All of the other half set
     the limits: twice as far above the 95% quantile as that is above the
     median, in logarithms, so a limit rests on many documents and few good
     ones exceed it. A language with fewer than ``LEAST_DOCUMENTS`` of them, or none given,
@@ -167,7 +168,7 @@ def fit_with_limits(documents: DataFrame, labels: DataFrame,
     checkpoint_root(spark)
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     fits = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    sample = good.where(fits).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
+    sample = hash_sample(good.where(fits), "doc_id", training_documents)
     model = fit(documents.join(F.broadcast(sample), "doc_id", "left_semi"))
     scored = documents.select("doc_id", "lang", perplexity(spark, model, F.col("text")).alias("perplexity")).checkpoint()
     quantiles = (scored.join(good.where(~fits), "doc_id", "left_semi").rollup("lang")
