@@ -86,11 +86,6 @@ def sum_or_zero(value: Column, total_type: str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(total_type)
 
 
-def money_total(value: Column, total_type: str) -> Column:
-    """Plain sum cast to the money total type (NULL over no values)."""
-    return F.sum(value).cast(total_type)
-
-
 def coerce_timestamp(value: Column, source_type: str) -> Column:
     """A UTC timestamp from a timestamp, date or text value; unparsable text is NULL.
 

@@ -43,7 +43,3 @@ def split_deposits_withdrawals(ledger: DataFrame, rules: LedgerRules = DEFAULT_R
         only(rules.deposit_type, "usd_amount").alias("usd_deposit"),
         only(rules.withdrawal_type, "ghs_amount").alias("ghs_withdrawal"),
         only(rules.withdrawal_type, "usd_amount").alias("usd_withdrawal"))
-
-
-def filter_by_type(ledger: DataFrame, transaction_type: str) -> DataFrame:
-    return ledger.filter(F.col("transaction_type") == F.lit(transaction_type))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.columns import customer_name, floor_days, lag_days, month_label
-from tallyspark.operators.joins import broadcast_if_bounded
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 
 
@@ -33,14 +32,19 @@ def kyc_completion_lag(users: DataFrame) -> DataFrame:
                 F.max(lag).alias("max_lag_days")))
 
 
-_METADATA_MAP = T.MapType(T.StringType(), T.StringType())
+_METADATA = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def kyc_verified(metadata) -> "F.Column":
     """True when the metadata is a JSON object whose top-level ``kyc_completed``
-    holds true or the string "true"; false otherwise, also when malformed."""
-    parsed = F.from_json(metadata, _METADATA_MAP, {"mode": "PERMISSIVE"})
-    return F.coalesce(parsed.getItem("kyc_completed") == F.lit("true"), F.lit(False))
+    holds true or the string "true"; false otherwise, also when malformed.
+
+    The text is parsed as the only element of an array, since the parser
+    ignores whatever follows a complete value.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), metadata, F.lit("]")), _METADATA, _STRICT_JSON)
+    return F.coalesce((F.size(parsed) == 1) & (F.get(parsed, F.lit(0))["kyc_completed"] == "true"), F.lit(False))
 
 
 def verified_kyc_dates(users: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def maturity_calendar(investment_plans: DataFrame, assets: DataFrame) -> DataFra
     a = assets.select(F.col("id").alias("_aid"), F.col("name").alias("asset_name"),
                       F.col("maturity_date").alias("_asset_maturity"))
     plans = investment_plans.filter(F.col("maturity_date").isNotNull())
-    joined = plans.join(broadcast_if_bounded(a), plans["asset_id"] == a["_aid"], "left")
+    joined = plans.join(a, plans["asset_id"] == a["_aid"], "left")
     return joined.groupBy(month_label(F.col("maturity_date")).alias("maturity_month"), "asset_name").agg(
         F.count(F.lit(1)).alias("plan_count"),
         F.count_distinct("user_id").alias("owners"),

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tallyspark.functions.columns import (
     customer_name, iso_week, metadata_mentions, month_label,
 )
-from tallyspark.operators.joins import broadcast_if_bounded
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 from tallyspark.schemas import EXTRACT_COLUMNS
 from tallyspark.sources.tables import LedgerSources
@@ -43,6 +42,16 @@ def maintenance_type(metadata: Column, tx_type: Column, rules: LedgerRules = DEF
                   F.lit(rules.maintenance_type)).otherwise(tx_type)
 
 
+def typed_transactions(transactions: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Successful transactions with their final ``tx_type`` and without metadata.
+
+    Metadata is by far the widest column and only the type depends on it, so
+    it is read and dropped in the scan, before any shuffle.
+    """
+    return (successful_transactions(transactions, rules)
+            .withColumn("tx_type", maintenance_type(F.col("metadata"), F.col("tx_type"), rules)).drop("metadata"))
+
+
 def plans_with_assets(investment_plans: DataFrame, assets: DataFrame) -> DataFrame:
     """Investment plans with their asset attached, under prefixed names."""
     ip = investment_plans.select(
@@ -51,7 +60,7 @@ def plans_with_assets(investment_plans: DataFrame, assets: DataFrame) -> DataFra
         F.col("maturity_date").alias("ip_maturity_date"))
     a = assets.select(F.col("id").alias("a_id"), F.col("name").alias("a_name"),
                       F.col("maturity_date").alias("a_maturity_date"))
-    return ip.join(broadcast_if_bounded(a), F.col("ip_asset_id") == F.col("a_id"), "left")
+    return ip.join(a, F.col("ip_asset_id") == F.col("a_id"), "left")
 
 
 def resolve_plans(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
@@ -60,7 +69,7 @@ def resolve_plans(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
 
     ``owner_id`` is the savings plan's user, else the investment plan's user.
     """
-    t = successful_transactions(
+    t = typed_transactions(
         sources.transactions if transactions is None else transactions, rules)
     p = sources.savings_plans.select(
         F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"),
@@ -96,7 +105,7 @@ def resolve_plans_via_pairs(sources: LedgerSources, rules: LedgerRules = DEFAULT
     but the fact goes through one join (on the pair, NULL matching NULL)
     instead of one per plan key. Streams use ``resolve_plans``.
     """
-    t = successful_transactions(sources.transactions, rules)
+    t = typed_transactions(sources.transactions, rules)
     info = resolve_pairs(plan_pairs(t), sources).drop("pair_first", "pair_rows") \
         .withColumnRenamed("plan_id", "_pair_plan").withColumnRenamed("investment_plan_id", "_pair_ip")
     same_pair = (t["plan_id"].eqNullSafe(info["_pair_plan"])
@@ -148,12 +157,12 @@ def users_with_first_dates(users: DataFrame, first_dates: DataFrame | None) -> D
     return u.join(ft, F.col("u_id") == F.col("ft_user_id"), "left").drop("ft_user_id")
 
 
-def project_extract(joined: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+def project_extract(joined: DataFrame) -> DataFrame:
     """Select and name the 19 extract columns from the joined rows."""
     t_created = F.col("created_at")
     return joined.select(
         F.col("id").alias("transaction_id"),
-        maintenance_type(F.col("metadata"), F.col("tx_type"), rules).alias("transaction_type"),
+        F.col("tx_type").alias("transaction_type"),
         F.col("u_id").alias("customer_id"),
         customer_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
         F.col("first_transaction_date"),
@@ -184,7 +193,7 @@ def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RU
     else the investment plan's; a savings plan whose user is unknown does
     not fall back to the investment plan's user.
     """
-    t = successful_transactions(sources.transactions, rules)
+    t = typed_transactions(sources.transactions, rules)
     pairs = resolve_pairs(plan_pairs(t), sources)
     uft = users_with_first_dates(sources.users, owner_first_dates(pairs))
     info = (pairs.join(uft, pairs["owner_id"] == uft["u_id"], "left")
@@ -195,11 +204,10 @@ def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RU
                          "u_updated_at", "first_transaction_date"))
     same_pair = (t["plan_id"].eqNullSafe(info["_pair_plan"])
                  & t["investment_plan_id"].eqNullSafe(info["_pair_ip"]))
-    return project_extract(t.join(info, same_pair, "left"), rules).select(*EXTRACT_COLUMNS)
+    return project_extract(t.join(info, same_pair, "left")).select(*EXTRACT_COLUMNS)
 
 
-def extract_resolved(resolved: DataFrame, first_dates: DataFrame | None, users: DataFrame,
-                     rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+def extract_resolved(resolved: DataFrame, first_dates: DataFrame | None, users: DataFrame) -> DataFrame:
     """Finish the extract from resolved rows and a table of first dates.
 
     Without ``first_dates`` the first transaction date is left NULL, for
@@ -207,4 +215,4 @@ def extract_resolved(resolved: DataFrame, first_dates: DataFrame | None, users:
     """
     uft = users_with_first_dates(users, first_dates)
     joined = resolved.join(uft, resolved["owner_id"] == uft["u_id"], "left")
-    return project_extract(joined, rules).select(*EXTRACT_COLUMNS)
+    return project_extract(joined).select(*EXTRACT_COLUMNS)

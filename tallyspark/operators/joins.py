@@ -1,25 +1,8 @@
-"""Join helpers with explicit size checks."""
+"""Attaching report-wide values to rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count of a dimension that is hinted for broadcast. Above it,
-# the join is left to the planner (sort-merge, or broadcast by AQE when the
-# runtime size turns out small).
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check scans at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -7,85 +7,65 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import label_contains, round_half_even_2, sum_or_zero
+from tallyspark.functions.columns import label_contains, sum_or_zero
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 
-_SUMMARY_TYPES = ("deposit", "withdrawal", "breakage_fee", "maintenance_fee")
-_CURRENCIES = ("ghs", "usd")
-
-
 def report_timestamp(as_of: dt.datetime | str | None = None) -> Column:
     """Report stamp ``yyyy-MM-dd HH:mm:ss``: ``as_of`` if given, else now (UTC)."""
     ts = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
-def _type_total(amount: str, kind: str, rules: LedgerRules) -> Column:
-    return sum_or_zero(F.when(F.col("transaction_type") == F.lit(kind), F.col(amount)), rules.total_type)
+def summary_columns(as_of=None, rules: LedgerRules = DEFAULT_RULES) -> dict[str, Column]:
+    """The summary's columns in order, each as an aggregate over the processed ledger."""
+    product = F.col("investment_type")
+
+    def total(amount: str, kind: str | None = None, funding: str | None = None) -> Column:
+        wanted = F.lit(True)
+        if kind:
+            wanted &= F.col("transaction_type") == kind
+        if funding:
+            wanted &= F.col("funding_source") == funding
+        return sum_or_zero(F.when(wanted, F.col(amount)), rules.total_type)
+
+    return {
+        "Report_Generation_Date": report_timestamp(as_of),
+        "Total_Transactions": F.count("*"),
+        "Total_Savings_Transactions": F.count_if(label_contains(product, "savings")),
+        "Total_Investment_Transactions": F.count_if(label_contains(product, "investment")),
+        "Total_Unique_Customers": F.count_distinct("customer_id"),
+        "Total_Sign_Up_Cohort": F.count_distinct("sign_up_cohort"),
+        "Total_KYC_Cohort": F.count_distinct("kyc_cohort"),
+        "Total_GHS_Deposits": total("ghs_amount", rules.deposit_type),
+        "Total_GHS_Withdrawals": total("ghs_amount", rules.withdrawal_type),
+        "Total_GHS_Breakage_fees": total("ghs_amount", rules.fee_type),
+        "Total_GHS_Maintenance_fees": total("ghs_amount", rules.maintenance_type),
+        "Total_USD_Deposits": total("usd_amount", rules.deposit_type),
+        "Total_USD_Withdrawals": total("usd_amount", rules.withdrawal_type),
+        "Total_USD_Breakage_fees": total("usd_amount", rules.fee_type),
+        "Total_USD_Maintenance_fees": total("usd_amount", rules.maintenance_type),
+        "Net_GHS_Cash_Flow": total("ghs_cash_flow"),
+        "Net_USD_Cash_Flow": total("usd_cash_flow"),
+        "Breakage_Fees_Count": F.count_if("breakage_fee_applied"),
+        "GHS_Deposit_via_mobile money": total("ghs_amount", rules.deposit_type, rules.default_funding),
+        "USD_Deposit_via_mobile money": total("usd_amount", rules.deposit_type, rules.default_funding),
+    }
 
 
 def summary_report(ledger: DataFrame, as_of=None, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """One-row summary of the processed ledger, computed in a single aggregation.
 
-    Counts rows, savings and investment rows, distinct customers and
-    cohorts, totals per type and currency, net flows, charged fees and
-    deposits per funding source. When the ledger carries
-    ``missing_customer_flag`` the missing-customer metrics are included.
     Fee rows count like any other row.
     """
-    cols = set(ledger.columns)
-    exprs: list[Column] = [
-        report_timestamp(as_of).alias("Report_Generation_Date"),
-        F.count(F.lit(1)).alias("Total_Transactions"),
-        F.count_if(label_contains(F.col("investment_type"), "savings")).alias("Total_Savings_Transactions"),
-        F.count_if(label_contains(F.col("investment_type"), "investment")).alias("Total_Investment_Transactions"),
-        F.count_distinct("customer_id").alias("Total_Unique_Customers"),
-        F.count_distinct("sign_up_cohort").alias("Total_Sign_Up_Cohort"),
-        F.count_distinct("kyc_cohort").alias("Total_KYC_Cohort"),
-    ]
-    if "missing_customer_flag" in cols:
-        exprs += missing_customer_metrics()
-    for cur in _CURRENCIES:
-        for kind in _SUMMARY_TYPES:
-            label = kind.capitalize()
-            exprs.append(_type_total(f"{cur}_amount", kind, rules).alias(f"Total_{cur.upper()}_{label}s"))
-    for cur in _CURRENCIES:
-        if f"{cur}_cash_flow" in cols:
-            exprs.append(sum_or_zero(F.col(f"{cur}_cash_flow"), rules.total_type)
-                         .alias(f"Net_{cur.upper()}_Cash_Flow"))
-    exprs.append(F.count_if(F.col("breakage_fee_applied")).alias("Breakage_Fees_Count"))
-    if "funding_source" in cols:
-        is_deposit = F.col("transaction_type") == F.lit(rules.deposit_type)
-        for cur in _CURRENCIES:
-            for source in (rules.default_funding,):
-                match = is_deposit & (F.col("funding_source") == F.lit(source))
-                exprs.append(sum_or_zero(F.when(match, F.col(f"{cur}_amount")), rules.total_type)
-                             .alias(f"{cur.upper()}_Deposit_via_{source}"))
-    return ledger.agg(*exprs)
-
-
-def missing_customer_metrics() -> list[Column]:
-    """Count and percentage (two places, half to even) of flagged rows."""
-    flagged = F.count_if(F.col("missing_customer_flag"))
-    total = F.count(F.lit(1))
-    pct = F.when(total > 0, round_half_even_2(flagged.cast("double") / total.cast("double") * F.lit(100.0)))
-    return [flagged.alias("Transactions_With_Missing_Customer_ID"),
-            F.coalesce(pct, F.lit(0.0)).alias("Percent_Transactions_With_Missing_Customer_ID")]
+    return ledger.agg(*[value.alias(name) for name, value in summary_columns(as_of, rules).items()])
 
 
 def cohort_report(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Per transaction month: depositing customers, deposit count, GHS total and mean.
 
     Undated deposits (NULL month) are left out; ``unknown`` counts as one
-    customer; rows are sorted by month. A ledger lacking any of the columns
-    the report relies on gives an empty report with the usual columns.
+    customer; rows are sorted by month.
     """
-    required = {"customer_id", "sign_up_cohort", "kyc_cohort", "transaction_cohort",
-                "transaction_type", "ghs_amount"}
-    if not required <= set(ledger.columns):
-        schema = (f"Transaction_Cohort string, Unique_Customers bigint, Deposit_Count bigint, "
-                  f"Total_Deposit_Amount {rules.total_type}, Average_Deposit_Amount double")
-        return ledger.sparkSession.createDataFrame([], schema)
     deposits = ledger.filter((F.col("transaction_type") == F.lit(rules.deposit_type))
                              & F.col("transaction_cohort").isNotNull())
     total = F.sum("ghs_amount")

@@ -36,7 +36,7 @@ def ledger_rows_without_first_dates(transactions: DataFrame, dims: LedgerSources
                                     rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Processed ledger rows of some transactions, first transaction date NULL."""
     resolved = resolve_plans(dims, rules, transactions=transactions)
-    return ledger_from_extract(extract_resolved(resolved, None, dims.users, rules), rules)
+    return ledger_from_extract(extract_resolved(resolved, None, dims.users), rules)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -51,7 +51,7 @@ def start_ledger_stream(stream: DataFrame, dims: LedgerSources, state_dir: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         resolved = resolve_plans(dims, rules, transactions=batch).persist()
         try:
-            rows = ledger_from_extract(extract_resolved(resolved, None, dims.users, rules), rules)
+            rows = ledger_from_extract(extract_resolved(resolved, None, dims.users), rules)
             _write_batch(rows.drop("first_transaction_date"), f"{state_dir}/rows", batch_id)
             _write_batch(first_transactions(resolved), f"{state_dir}/first_dates", batch_id)
         finally:

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tallyspark.operators.extract import extract_resolved, first_transactions_by_owner, resolve_plans
-from tallyspark.operators.joins import broadcast_if_bounded
 from tallyspark.operators.ledger import ledger_from_extract, processed_ledger
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 from tallyspark.sources.tables import LedgerSources
@@ -86,7 +85,7 @@ def ledger_rows(rows: DataFrame, first_dates: DataFrame, dims: LedgerSources,
                 rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Ledger rows of some current transactions, given every owner's first date."""
     extract = extract_resolved(resolve_plans(dims, rules, transactions=rows), first_dates,
-                               dims.users, rules)
+                               dims.users)
     return ledger_from_extract(extract, rules).select(*UPSERT_LEDGER_COLUMNS)
 
 
@@ -105,7 +104,7 @@ def patch_first_dates(ledger: DataFrame, moved: DataFrame, rules: LedgerRules =
     The new date goes through the same epoch fill as in cleaning.
     """
     epoch = F.timestamp_seconds(F.lit(rules.fill_epoch_seconds))
-    m = broadcast_if_bounded(moved)
+    m = moved
     joined = ledger.join(m, ledger["customer_id"] == m["_moved_user"].cast("string"), "left")
     return joined.withColumn(
         "first_transaction_date",
@@ -129,7 +128,7 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_nam
         ledger = processed_ledger(dims.with_transactions(current), rules).select(*UPSERT_LEDGER_COLUMNS)
     else:
         previous = spark.read.parquet(f"{state_dir}/transactions/v={version}")
-        ids = broadcast_if_bounded(incoming.filter(F.col("id").isNotNull()).select("id").distinct())
+        ids = incoming.filter(F.col("id").isNotNull()).select("id").distinct()
         touched = latest_versions(previous.join(ids, "id", "left_semi").unionByName(incoming))
         previous.join(ids, "id", "left_anti").unionByName(touched) \
             .write.mode("overwrite").parquet(f"{state_dir}/transactions/v={new}")

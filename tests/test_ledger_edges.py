@@ -1,19 +1,23 @@
 """The ledger stages on hand-built rows covering each awkward rule."""
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from edge_tables import edge_sources
+from tallyspark.operators.customers import kyc_verified
 from tallyspark.operators.clean import clean_transactions
 from tallyspark.operators.extract import extract_transactions
 from tallyspark.operators.ledger import processed_ledger
 from tallyspark.operators.reports import cohort_report, summary_report
 from tallyspark.functions.columns import percentage_fee
+from tallyspark.sources.tables import load_ledger_sources
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -146,7 +150,36 @@ def test_text_typed_extract_is_coerced(spark):
     assert (rows[1].week_number, rows[1].exchange_rate, rows[1].ghs_amount) == (7, 1.5, Decimal("2.25"))
 
 
-def test_cohort_report_guard(spark):
-    led = processed_ledger(edge_sources(spark)).drop("kyc_cohort")
-    out = cohort_report(led)
-    assert out.count() == 0 and out.columns[0] == "Transaction_Cohort"
+def test_cohort_report_needs_only_its_own_columns(spark):
+    led = processed_ledger(edge_sources(spark))
+    assert cohort_report(led.drop("kyc_cohort")).collect() == cohort_report(led).collect()
+    with pytest.raises(AnalysisException):
+        cohort_report(led.drop("ghs_amount"))
+
+
+@pytest.mark.parametrize("metadata, verified", [
+    ('{"kyc_completed": true}', True),
+    (' {"kyc_completed": "true", "level": {"n": [1, 2]}} ', True),
+    ("{'kyc_completed': true}", False),
+    ('{"kyc_completed": true, "x": NaN}', False),
+    ('{"kyc_completed": true} trailing', False),
+    ('{"kyc_completed": true}, {}', False),
+    ('{"user": {"kyc_completed": true}}', False),
+    ("", False),
+    (None, False),
+])
+def test_kyc_needs_well_formed_metadata(spark, metadata, verified):
+    df = spark.createDataFrame([(metadata,)], "metadata string")
+    assert df.select(kyc_verified(df["metadata"])).first()[0] is verified
+
+
+def test_metadata_is_not_shuffled(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        execution = processed_ledger(load_ledger_sources(spark, f"{data_root}/sf0.001"))._jdf.queryExecution()
+        plan = execution.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert shuffled and not [columns for columns in shuffled if "metadata" in columns]
