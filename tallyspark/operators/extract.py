@@ -63,21 +63,37 @@ def plans_with_assets(investment_plans: DataFrame, assets: DataFrame) -> DataFra
     return ip.join(a, F.col("ip_asset_id") == F.col("a_id"), "left")
 
 
-def resolve_plans(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
-                  transactions: DataFrame | None = None) -> DataFrame:
-    """Successful transactions joined to both plan tables, with their owner.
-
-    ``owner_id`` is the savings plan's user, else the investment plan's user.
+def resolve_rows(transactions: DataFrame, dims: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
+                 slices: int = 16) -> DataFrame:
+    """Successful transactions with plans, asset, owner and user, row by row.
+
+    For streams and small batches, where plans cannot be resolved once per
+    plan pair. The first transaction date is left NULL for callers that attach
+    it later. Rows without a plan, or of one busy plan, would all meet in one
+    task, and a streaming query does not split such tasks at run time. Each row
+    therefore joins one of ``slices`` copies of the plan tables. Users are
+    attached to the plans beforehand, so rows never gather by owner.
     """
-    t = typed_transactions(
-        sources.transactions if transactions is None else transactions, rules)
-    p = sources.savings_plans.select(
-        F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"),
-        F.col("plan_option").alias("p_plan_option"))
-    ipa = plans_with_assets(sources.investment_plans, sources.assets)
-    return (t.join(ipa, t["investment_plan_id"] == ipa["ip_id"], "left")
-             .join(p, t["plan_id"] == p["p_id"], "left")
-             .withColumn("owner_id", F.coalesce(F.col("p_user_id"), F.col("ip_user_id"))))
+    user = dims.users.select(F.col("id").alias("_uid"), F.struct(
+        F.col("id").alias("u_id"), "first_name", "last_name", F.col("created_at").alias("u_created_at"),
+        F.col("updated_at").alias("u_updated_at")).alias("_user"))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    p = (dims.savings_plans.join(user, F.col("user_id") == F.col("_uid"), "left")
+         .select(F.col("id").alias("p_id"), F.col("user_id").alias("p_user_id"),
+                 F.col("plan_option").alias("p_plan_option"), F.col("_user").alias("_p_user"),
+                 copies.alias("_p_slice")))
+    ipa = (plans_with_assets(dims.investment_plans, dims.assets)
+           .join(user, F.col("ip_user_id") == F.col("_uid"), "left").drop("_uid")
+           .withColumnRenamed("_user", "_ip_user").withColumn("_ip_slice", copies))
+    t = typed_transactions(transactions, rules).withColumn(
+        "_slice", F.pmod(F.xxhash64("id", "created_at", "updated_at"), F.lit(slices)).cast("int"))
+    owner = F.when(F.col("p_user_id").isNotNull(), F.col("_p_user")).otherwise(F.col("_ip_user"))
+    return (t.join(ipa, (F.col("investment_plan_id") == F.col("ip_id")) & (F.col("_slice") == F.col("_ip_slice")), "left")
+             .join(p, (F.col("plan_id") == F.col("p_id")) & (F.col("_slice") == F.col("_p_slice")), "left")
+             .withColumn("owner_id", F.coalesce(F.col("p_user_id"), F.col("ip_user_id")))
+             .withColumn("_owner", owner)
+             .select("*", "_owner.*", F.lit(None).cast("timestamp").alias("first_transaction_date"))
+             .drop("_slice", "_p_slice", "_ip_slice", "_p_user", "_ip_user", "_owner"))
 
 
 def plan_pairs(successful: DataFrame) -> DataFrame:
@@ -101,9 +117,8 @@ def resolve_pairs(pairs: DataFrame, sources: LedgerSources) -> DataFrame:
 def resolve_plans_via_pairs(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """Successful transactions with plans, asset and owner, joined through their pair.
 
-    Gives the same rows and columns as ``resolve_plans`` for a batch table,
-    but the fact goes through one join (on the pair, NULL matching NULL)
-    instead of one per plan key. Streams use ``resolve_plans``.
+    The fact goes through one join (on the pair, NULL matching NULL) instead
+    of one per plan key. Streams use ``resolve_rows``.
     """
     t = typed_transactions(sources.transactions, rules)
     info = resolve_pairs(plan_pairs(t), sources).drop("pair_first", "pair_rows") \
@@ -146,13 +161,11 @@ def first_transactions(resolved: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("transaction_count")))
 
 
-def users_with_first_dates(users: DataFrame, first_dates: DataFrame | None) -> DataFrame:
+def users_with_first_dates(users: DataFrame, first_dates: DataFrame) -> DataFrame:
     """Users with their first transaction date, under prefixed names."""
     u = users.select(F.col("id").alias("u_id"), "first_name", "last_name",
                      F.col("created_at").alias("u_created_at"),
                      F.col("updated_at").alias("u_updated_at"))
-    if first_dates is None:
-        return u.withColumn("first_transaction_date", F.lit(None).cast("timestamp"))
     ft = first_dates.select(F.col("user_id").alias("ft_user_id"), "first_transaction_date")
     return u.join(ft, F.col("u_id") == F.col("ft_user_id"), "left").drop("ft_user_id")
 
@@ -196,23 +209,16 @@ def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RU
     t = typed_transactions(sources.transactions, rules)
     pairs = resolve_pairs(plan_pairs(t), sources)
     uft = users_with_first_dates(sources.users, owner_first_dates(pairs))
+    # An owner's first date is never after that of one of their pairs, so the
+    # second date changes nothing. With it both uses of the pair table read the
+    # same columns, and Spark computes the table once.
+    first = F.when(F.col("u_id").isNotNull(), F.least("first_transaction_date", "pair_first"))
     info = (pairs.join(uft, pairs["owner_id"] == uft["u_id"], "left")
                  .select(F.col("plan_id").alias("_pair_plan"),
                          F.col("investment_plan_id").alias("_pair_ip"),
                          "ip_plan_option", "ip_maturity_date", "a_name", "a_maturity_date",
                          "p_plan_option", "u_id", "first_name", "last_name", "u_created_at",
-                         "u_updated_at", "first_transaction_date"))
+                         "u_updated_at", first.alias("first_transaction_date")))
     same_pair = (t["plan_id"].eqNullSafe(info["_pair_plan"])
                  & t["investment_plan_id"].eqNullSafe(info["_pair_ip"]))
     return project_extract(t.join(info, same_pair, "left")).select(*EXTRACT_COLUMNS)
-
-
-def extract_resolved(resolved: DataFrame, first_dates: DataFrame | None, users: DataFrame) -> DataFrame:
-    """Finish the extract from resolved rows and a table of first dates.
-
-    Without ``first_dates`` the first transaction date is left NULL, for
-    callers that attach it later (the incremental ledger).
-    """
-    uft = users_with_first_dates(users, first_dates)
-    joined = resolved.join(uft, resolved["owner_id"] == uft["u_id"], "left")
-    return project_extract(joined).select(*EXTRACT_COLUMNS)

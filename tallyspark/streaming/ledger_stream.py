@@ -25,20 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.operators.extract import extract_resolved, first_transactions, resolve_plans
-from tallyspark.operators.ledger import ledger_from_extract
+from tallyspark.operators.extract import first_transactions, resolve_rows
+from tallyspark.operators.ledger import attach_first_dates, ledger_of_resolved
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 from tallyspark.schemas import LEDGER_COLUMNS
 from tallyspark.sources.tables import LedgerSources
 
 
-def ledger_rows_without_first_dates(transactions: DataFrame, dims: LedgerSources,
-                                    rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Processed ledger rows of some transactions, first transaction date NULL."""
-    resolved = resolve_plans(dims, rules, transactions=transactions)
-    return ledger_from_extract(extract_resolved(resolved, None, dims.users), rules)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -49,10 +42,9 @@ def start_ledger_stream(stream: DataFrame, dims: LedgerSources, state_dir: str,
     """Start maintaining the ledger of ``stream`` under ``state_dir``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolve_plans(dims, rules, transactions=batch).persist()
+        resolved = resolve_rows(batch, dims, rules).persist()
         try:
-            rows = ledger_from_extract(extract_resolved(resolved, None, dims.users), rules)
-            _write_batch(rows.drop("first_transaction_date"), f"{state_dir}/rows", batch_id)
+            _write_batch(ledger_of_resolved(resolved, rules), f"{state_dir}/rows", batch_id)
             _write_batch(first_transactions(resolved), f"{state_dir}/first_dates", batch_id)
         finally:
             resolved.unpersist()
@@ -122,12 +114,7 @@ def read_stream_ledger(spark: SparkSession, state_dir: str,
                        rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The ledger as maintained so far, with first transaction dates attached."""
     rows = spark.read.parquet(f"{state_dir}/rows").drop("batch_id")
-    firsts = owner_first_dates(spark, state_dir).select(
-        F.col("user_id").cast("string").alias("_owner"), F.col("first_transaction_date").alias("_first"))
-    epoch = F.timestamp_seconds(F.lit(rules.fill_epoch_seconds))
-    joined = rows.join(firsts, rows["customer_id"] == firsts["_owner"], "left")
-    return joined.withColumn("first_transaction_date", F.coalesce(F.col("_first"), epoch)) \
-                 .select(*LEDGER_COLUMNS)
+    return attach_first_dates(rows, owner_first_dates(spark, state_dir), LEDGER_COLUMNS, rules)
 
 
 def start_keyed_totals_stream(stream: DataFrame, dims: LedgerSources, keys: list[str],
@@ -141,7 +128,7 @@ def start_keyed_totals_stream(stream: DataFrame, dims: LedgerSources, keys: list
     emits the keys it changed (update mode), which are stored per batch id.
     ``read_keyed_totals`` takes the latest value of every key.
     """
-    rows = ledger_rows_without_first_dates(stream, dims, rules)
+    rows = ledger_of_resolved(resolve_rows(stream, dims, rules), rules)
     if row_filter is not None:
         rows = rows.filter(row_filter)
     totals = rows.groupBy(*keys).agg(*[c.alias(n) for n, c in aggregates.items()])

@@ -1,39 +1,37 @@
 """Merge batches of new and changed transactions into a persistent ledger.
 
-State is kept as numbered versions under one folder:
-
-* ``transactions/v=N``: the current version of every transaction id (the
-  row with the latest ``updated_at``) after N applied batches;
-* ``ledger/v=N``: the processed ledger over those current versions, so a
-  transaction whose current status is no longer successful has no rows;
-* ``owners/v=N``: each owner's first successful transaction date over
-  those current versions;
-* ``commits/v=N``: one row naming the batch that produced version N.
-
-A version counts only once its commit row is written, so a run that stops
-halfway leaves the previous version in force, and a batch whose name is
-already committed is skipped. Re-applying or restarting is idempotent.
-
-A ledger row depends only on its own transaction and on its owner's first
-transaction date. After the first version, a batch therefore rebuilds the
-ledger rows of the ids it touches only; every other row is carried over,
-with its first date patched where its owner's first date moved. The per
-owner first dates are recomputed from the current versions through plan
-pairs (a scan with a map-side combined aggregate), so no whole owner is
-ever re-processed, however many rows it holds.
+State lies under one folder, divided into parts by transaction id. Runs of
+consecutive ids share a part, so new transactions, and corrections of recent
+ones, touch few parts. Applying batch N writes the parts it touches, and no
+others, under ``v=N``:
+
+* ``transactions``: the row with the latest ``updated_at`` of every id;
+* ``ledger``: their ledger rows, without first transaction dates; a
+  transaction that is no longer successful has none;
+* ``owners``: the earliest successful transaction of each owner in the part;
+* ``commits``: the batch's name and the parts it wrote.
+
+The version in force of a part is the newest one committed. A run that stops
+halfway leaves the previous versions in force, and a batch whose name is
+already committed is skipped, so repeating or restarting changes nothing.
+First transaction dates are combined over all parts on reading. A correction
+that moves one therefore rewrites no ledger row outside its own part.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from tallyspark.operators.extract import extract_resolved, first_transactions_by_owner, resolve_plans
-from tallyspark.operators.ledger import ledger_from_extract, processed_ledger
+from tallyspark.operators.extract import resolve_rows
+from tallyspark.operators.ledger import attach_first_dates, ledger_of_resolved
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
+from tallyspark.schemas import LEDGER, TRANSACTIONS
 from tallyspark.sources.tables import LedgerSources
 
 UPSERT_LEDGER_COLUMNS = [
@@ -42,22 +40,29 @@ UPSERT_LEDGER_COLUMNS = [
     "ghs_cash_flow", "usd_cash_flow",
 ]
 
+#: Number of parts; it bounds the list of versions that a run holds in memory.
+PARTS = 1024
+#: Consecutive ids that share a part, unless the first batch sets another number.
+ID_RUN = 100_000
+
+_STORED = {
+    "transactions": TRANSACTIONS,
+    "ledger": StructType([LEDGER[c] for c in UPSERT_LEDGER_COLUMNS if c != "first_transaction_date"]),
+    "owners": "user_id long, first_transaction_date timestamp",
+}
+_COMMIT = "batch_name string, version int, id_run long, part int"
 _OLDEST = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def _commits(spark: SparkSession, state_dir: str) -> DataFrame:
     try:
-        return spark.read.parquet(f"{state_dir}/commits")
+        return spark.read.schema(_COMMIT).parquet(f"{state_dir}/commits")
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], _COMMIT)
 
 
-def committed_batches(spark: SparkSession, state_dir: str) -> dict[str, int]:
-    """Applied batch names and the version each produced (a small log)."""
-    commits = _commits(spark, state_dir)
-    if commits is None:
-        return {}
-    return {r["batch_name"]: r["version"] for r in commits.select("batch_name", "version").collect()}
+def _part(id_column: str, id_run: int) -> Column:
+    return F.expr(f"CAST(pmod({id_column} DIV {id_run}, {PARTS}) AS INT)").alias("part")
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -74,94 +79,92 @@ def latest_versions(rows: DataFrame) -> DataFrame:
             .select("_row.*"))
 
 
-def owner_first_dates(current: DataFrame, dims: LedgerSources,
-                      rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """First successful transaction date per owner over the current versions."""
-    return first_transactions_by_owner(dims, rules, transactions=current) \
-        .select("user_id", "first_transaction_date")
+def _versions(spark: SparkSession, state_dir: str) -> dict[int, int]:
+    """The version in force of every part, at most ``PARTS`` entries."""
+    newest = (_commits(spark, state_dir).filter(F.col("part").isNotNull())
+              .groupBy("part").agg(F.max("version").alias("version")))
+    return {r["part"]: r["version"] for r in newest.collect()}
 
 
-def ledger_rows(rows: DataFrame, first_dates: DataFrame, dims: LedgerSources,
-                rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Ledger rows of some current transactions, given every owner's first date."""
-    extract = extract_resolved(resolve_plans(dims, rules, transactions=rows), first_dates,
-                               dims.users)
-    return ledger_from_extract(extract, rules).select(*UPSERT_LEDGER_COLUMNS)
+def _read_parts(spark: SparkSession, state_dir: str, table: str, versions: dict[int, int]) -> DataFrame:
+    """Rows of the given parts; only the folders of these versions are scanned."""
+    schema = _STORED[table]
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    folders = StructType([StructField("v", IntegerType()), StructField("part", IntegerType())])
+    parts = defaultdict(list)
+    for part, version in versions.items():
+        parts[version].append(part)
+    wanted = F.lit(False)
+    for version, held in parts.items():
+        wanted = wanted | ((F.col("v") == F.lit(version)) & F.col("part").isin(held))
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(StructType(schema.fields + folders.fields))
+            .parquet(f"{state_dir}/{table}").filter(wanted).select(*schema.names))
 
 
-def moved_first_dates(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Owners whose first date differs between two versions, with the new date."""
-    o = old.select(F.col("user_id").alias("_old_user"), F.col("first_transaction_date").alias("_old_first"))
-    joined = new.join(o, new["user_id"] == o["_old_user"], "full")
-    return (joined.filter(~F.col("first_transaction_date").eqNullSafe(F.col("_old_first")))
-            .select(F.coalesce("user_id", "_old_user").alias("_moved_user"),
-                    F.col("first_transaction_date").alias("_moved_first")))
+def _write_parts(rows: DataFrame, state_dir: str, table: str, version: int) -> None:
+    """Store rows by their ``part``, large parts by several tasks."""
+    (rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part")
+     .parquet(f"{state_dir}/{table}/v={version}"))
 
 
-def patch_first_dates(ledger: DataFrame, moved: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Carry ledger rows over, replacing the first date of owners whose date moved.
+def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_name: str,
+                dims: LedgerSources, rules: LedgerRules = DEFAULT_RULES, id_run: int = ID_RUN) -> int:
+    """Merge one batch; returns the version in force afterwards.
 
-    The new date goes through the same epoch fill as in cleaning.
+    ``id_run`` counts for the first batch of a folder; later ones keep it.
     """
-    epoch = F.timestamp_seconds(F.lit(rules.fill_epoch_seconds))
-    m = moved
-    joined = ledger.join(m, ledger["customer_id"] == m["_moved_user"].cast("string"), "left")
-    return joined.withColumn(
-        "first_transaction_date",
-        F.when(F.col("_moved_user").isNotNull(), F.coalesce(F.col("_moved_first"), epoch))
-         .otherwise(F.col("first_transaction_date"))).select(*UPSERT_LEDGER_COLUMNS)
-
-
-def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_name: str,
-                dims: LedgerSources, rules: LedgerRules = DEFAULT_RULES) -> int:
-    """Merge one batch; returns the version in force afterwards."""
-    done = committed_batches(spark, state_dir)
-    version = max(done.values(), default=0)
-    if batch_name in done:
+    done = _commits(spark, state_dir).agg(
+        F.max("version").alias("version"), F.max("id_run").alias("id_run"),
+        F.max(F.col("batch_name") == F.lit(batch_name)).alias("applied")).first()
+    version, id_run = done["version"] or 0, done["id_run"] or id_run
+    if done["applied"]:
         return version
-    incoming = batch.select(*dims.transactions.columns)
     new = version + 1
-    if not version:
-        latest_versions(incoming).write.mode("overwrite").parquet(f"{state_dir}/transactions/v={new}")
-        current = spark.read.parquet(f"{state_dir}/transactions/v={new}")
-        owner_first_dates(current, dims, rules).write.mode("overwrite").parquet(f"{state_dir}/owners/v={new}")
-        ledger = processed_ledger(dims.with_transactions(current), rules).select(*UPSERT_LEDGER_COLUMNS)
-    else:
-        previous = spark.read.parquet(f"{state_dir}/transactions/v={version}")
-        ids = incoming.filter(F.col("id").isNotNull()).select("id").distinct()
-        touched = latest_versions(previous.join(ids, "id", "left_semi").unionByName(incoming))
-        previous.join(ids, "id", "left_anti").unionByName(touched) \
-            .write.mode("overwrite").parquet(f"{state_dir}/transactions/v={new}")
-        current = spark.read.parquet(f"{state_dir}/transactions/v={new}")
-        owner_first_dates(current, dims, rules).write.mode("overwrite").parquet(f"{state_dir}/owners/v={new}")
-        first_dates = spark.read.parquet(f"{state_dir}/owners/v={new}")
-        moved = moved_first_dates(spark.read.parquet(f"{state_dir}/owners/v={version}"), first_dates)
-        kept = spark.read.parquet(f"{state_dir}/ledger/v={version}") \
-            .join(ids.withColumnRenamed("id", "transaction_id"), "transaction_id", "left_anti")
-        rebuilt = ledger_rows(current.join(ids, "id", "left_semi"), first_dates, dims, rules)
-        ledger = patch_first_dates(kept, moved, rules).unionByName(rebuilt)
-    ledger.write.mode("overwrite").parquet(f"{state_dir}/ledger/v={new}")
-    (spark.createDataFrame([(batch_name, new)], "batch_name string, version int")
+    incoming = batch.select(*TRANSACTIONS.names).filter(F.col("id").isNotNull())
+    touched = [r["part"] for r in incoming.select(_part("id", id_run)).distinct().collect()]
+    if touched:
+        versions = _versions(spark, state_dir)
+        held = _read_parts(spark, state_dir, "transactions", {p: versions[p] for p in touched if p in versions})
+        _write_parts(latest_versions(held.unionByName(incoming)).select("*", _part("id", id_run)),
+                     state_dir, "transactions", new)
+        current = _read_parts(spark, state_dir, "transactions", dict.fromkeys(touched, new))
+        resolved = resolve_rows(current, dims, rules)
+        _write_parts(ledger_of_resolved(resolved, rules)
+                     .select(*_STORED["ledger"].names, _part("transaction_id", id_run)), state_dir, "ledger", new)
+        _write_parts(resolved.filter(F.col("owner_id").isNotNull())
+                     .groupBy(_part("id", id_run), F.col("owner_id").alias("user_id"))
+                     .agg(F.min("created_at").alias("first_transaction_date")), state_dir, "owners", new)
+    (spark.createDataFrame([(batch_name, new, id_run, part) for part in touched or [None]], _COMMIT)
      .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/commits/v={new}"))
     return new
 
 
-def read_upserted_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The ledger table of the latest committed version."""
-    version = max(committed_batches(spark, state_dir).values(), default=0)
-    if not version:
+def read_upserted_ledger(spark: SparkSession, state_dir: str,
+                         rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """The ledger table after all committed batches."""
+    if _commits(spark, state_dir).isEmpty():
         raise ValueError(f"no batch has been applied under {state_dir}")
-    return spark.read.parquet(f"{state_dir}/ledger/v={version}")
+    versions = _versions(spark, state_dir)
+    first_dates = (_read_parts(spark, state_dir, "owners", versions)
+                   .groupBy("user_id").agg(F.min("first_transaction_date").alias("first_transaction_date")))
+    return attach_first_dates(_read_parts(spark, state_dir, "ledger", versions), first_dates,
+                              UPSERT_LEDGER_COLUMNS, rules)
 
 
 def recording_period_batches(transactions: DataFrame) -> list[tuple[str, DataFrame]]:
     """Replay a transaction table as batches by recording year, in order.
 
     Rows without ``updated_at`` form the first batch. Only the distinct
-    years travel to the driver.
+    years travel to the driver; each batch is a range of ``updated_at``, which
+    the scan can use to skip files and row groups.
     """
-    year = F.year("updated_at")
-    years = sorted(r[0] for r in transactions.select(year).distinct().collect() if r[0] is not None)
-    batches = [("recorded-unknown", transactions.filter(F.col("updated_at").isNull()))]
-    batches += [(f"recorded-{y}", transactions.filter(year == F.lit(y))) for y in years]
+    recorded = F.col("updated_at")
+    years = sorted(r[0] for r in transactions.select(F.year(recorded)).distinct().collect() if r[0] is not None)
+    batches = [("recorded-unknown", transactions.filter(recorded.isNull()))]
+    for y in years:
+        start, end = (F.lit(dt.datetime(n, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp") for n in (y, y + 1))
+        batches.append((f"recorded-{y}", transactions.filter((recorded >= start) & (recorded < end))))
     return batches

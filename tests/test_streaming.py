@@ -80,6 +80,34 @@ def test_streaming_reports_match_batch(spark, feed, scratch):
     _same(LS.read_type_totals(spark, totals), ledger_totals_by_type(expected_ledger))
 
 
+def test_rows_without_plan_and_of_one_busy_plan_are_spread(spark, data_root):
+    """Mostly planless rows and one hot plan give the batch ledger, from many tasks."""
+    from pyspark.sql import functions as F
+
+    from tallyspark.operators.extract import resolve_rows
+    from tallyspark.operators.ledger import ledger_of_resolved
+
+    dims = load_ledger_sources(spark, os.path.join(data_root, "sf0.001"))
+    kind = F.pmod(F.xxhash64("id"), F.lit(10))
+    hot = dims.savings_plans.agg(F.min("id")).first()[0]
+    t = dims.transactions.withColumns({
+        "plan_id": F.when(kind < 6, None).when(kind < 9, F.lit(hot)).otherwise(F.col("plan_id")),
+        "investment_plan_id": F.when(kind < 9, None).otherwise(F.col("investment_plan_id"))})
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        resolved = resolve_rows(t, dims)
+        rows = [r["count"] for r in resolved.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(rows) > 4 and max(rows) < sum(rows) / 2
+        _same(ledger_of_resolved(resolved),
+              processed_ledger(dims.with_transactions(t)).drop("first_transaction_date"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_daily_deposits_emit_finished_days_and_drop_late_rows(spark, scratch):
     """Made-up deposits arriving in three files; the last holds a row too late to count."""
     import datetime as dt

@@ -76,3 +76,23 @@ def test_incremental_batches_equal_full_rebuild(spark, data_root, scratch):
     got = read_upserted_ledger(spark, state)
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_small_batch_writes_only_the_parts_it_touches(spark, data_root, scratch):
+    dims = load_ledger_sources(spark, os.path.join(data_root, "sf0.001"))
+    t = dims.transactions
+    state = os.path.join(scratch, "upsert-parts")
+    apply_batch(spark, state, t, "base", dims, id_run=100)
+    one = t.filter(F.col("id").isNotNull()).limit(1).withColumn("status", F.lit("reversed")) \
+        .withColumn("updated_at", F.lit(dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)))
+    apply_batch(spark, state, one, "correction", dims)
+    apply_batch(spark, state, t.limit(0), "empty", dims)
+
+    def parts(version):
+        return [f for f in os.listdir(os.path.join(state, "transactions", f"v={version}")) if f.startswith("part=")]
+
+    assert len(parts(1)) > 5 and len(parts(2)) == 1
+    expected = processed_ledger(dims.with_transactions(latest_versions(t.unionByName(one)))) \
+        .select(*UPSERT_LEDGER_COLUMNS)
+    got = read_upserted_ledger(spark, state)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
