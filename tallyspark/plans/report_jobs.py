@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import analytics as A
+from tallyspark.operators import holdings as H
+from tallyspark.operators.audit import monthly_exchange_rates
 from tallyspark.operators.cashflow import split_deposits_withdrawals
 from tallyspark.operators.ledger import processed_ledger as build_ledger
 from tallyspark.session import prepare_session
-from tallyspark.sources.tables import load_ledger_sources
+from tallyspark.sources.tables import load_ledger_sources, read_table
 
 
 def _ledger(spark: SparkSession, tables_dir: str, flag_missing: bool = False) -> DataFrame:
@@ -139,3 +141,27 @@ def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) ->
 def approx_deposit_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate deposit quantiles per month."""
     return A.approx_deposit_quantiles(_ledger(spark, tables_dir))
+
+
+def month_end_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money held per asset type at each month's end, and by how many customers."""
+    return H.month_end_holdings(_ledger(spark, tables_dir))
+
+
+def balance_reconciliation(spark: SparkSession, tables_dir: str, rate: float | None = None) -> DataFrame:
+    """Recorded balances against the balance the ledger implies, per customer.
+
+    Dollars are valued at ``rate`` GHS, by default the latest month's average.
+    """
+    prepare_session(spark)
+    sources = load_ledger_sources(spark, tables_dir)
+    rates = (H.latest_rate(monthly_exchange_rates(sources.transactions)) if rate is None
+             else spark.createDataFrame([(float(rate),)], "rate double"))
+    return H.balance_reconciliation(build_ledger(sources), read_table(spark, tables_dir, "account_balance"),
+                                    sources.users, rates)
+
+
+def deposit_report_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late records have changed each month's deposit report since the month ended."""
+    prepare_session(spark)
+    return H.deposit_report_restatement(read_table(spark, tables_dir, "wallet_transactions"))

@@ -186,3 +186,60 @@ SELECT COUNT(*) FILTER (WHERE missing_customer_flag),
        END
 FROM ledger_flagged
 """
+
+MONTH_END_HOLDINGS_SQL = LEDGER_CTES + """
+, dated AS (
+    SELECT * FROM ledger WHERE transaction_cohort IS NOT NULL
+), months AS (
+    SELECT strftime(m, '%Y-%m') AS month
+    FROM (SELECT unnest(generate_series(CAST(MIN(transaction_cohort) || '-01' AS TIMESTAMP),
+                                        CAST(MAX(transaction_cohort) || '-01' AS TIMESTAMP),
+                                        INTERVAL 1 MONTH)) AS m FROM dated)
+), held AS (
+    SELECT m.month, d.asset_type, d.customer_id, SUM(d.ghs_cash_flow) AS ghs, SUM(d.usd_cash_flow) AS usd
+    FROM months m JOIN dated d ON d.transaction_cohort <= m.month
+    GROUP BY ALL
+)
+SELECT month, asset_type, COUNT(*) FILTER (ghs > 0) AS holders,
+       CAST(SUM(ghs) AS DECIMAL(38,2)), CAST(SUM(usd) AS DECIMAL(38,2))
+FROM held GROUP BY month, asset_type
+"""
+
+BALANCE_RECONCILIATION_SQL = LEDGER_CTES + """
+, rate AS (
+    SELECT AVG(exchange_rate) AS rate FROM t
+    WHERE created_at IS NOT NULL AND exchange_rate IS NOT NULL AND NOT isnan(exchange_rate)
+    GROUP BY strftime(created_at, '%Y-%m') ORDER BY strftime(created_at, '%Y-%m') DESC LIMIT 1
+), sides AS (
+    SELECT COALESCE(CAST(u.id AS VARCHAR), 'unknown') AS customer_id,
+           COALESCE(b.balance, 0) AS balance, COALESCE(upper(trim(b.currency)), '') AS currency, 0 AS flow
+    FROM account_balance b LEFT JOIN users u ON u.id = b.user_id
+    UNION ALL
+    SELECT customer_id, 0, 'GHS', ghs_cash_flow FROM ledger
+), sums AS (
+    SELECT customer_id,
+           CAST(SUM(CASE WHEN currency = 'GHS' THEN balance ELSE 0 END) AS DECIMAL(38,2)) AS ghs,
+           CAST(SUM(CASE WHEN currency = 'USD' THEN balance ELSE 0 END) AS DECIMAL(38,2)) AS usd,
+           CAST(SUM(CASE WHEN currency IN ('GHS', 'USD') THEN 0 ELSE balance END) AS DECIMAL(38,2)) AS other,
+           CAST(SUM(flow) AS DECIMAL(38,2)) AS flow
+    FROM sides GROUP BY customer_id
+)
+SELECT customer_id, ghs, usd, other, CAST(ghs AS DOUBLE) + CAST(usd AS DOUBLE) * (SELECT rate FROM rate), flow,
+       CAST(ghs AS DOUBLE) + CAST(usd AS DOUBLE) * (SELECT rate FROM rate) - CAST(flow AS DOUBLE)
+FROM sums
+"""
+
+DEPOSIT_REPORT_RESTATEMENT_SQL = LEDGER_CTES + """
+, deposits AS (
+    SELECT strftime(created_at, '%Y-%m') AS month, COALESCE(amount, 0) AS amount, updated_at,
+           COALESCE(strftime(updated_at, '%Y-%m') <= strftime(created_at, '%Y-%m'), FALSE) AS in_time
+    FROM t
+    WHERE id IS NOT NULL AND created_at IS NOT NULL AND tx_type = 'deposit'
+      AND NOT COALESCE(lower(metadata) LIKE '%monthly maintenance fee deduction%', FALSE)
+)
+SELECT month, COUNT(*) FILTER (in_time),
+       CAST(COALESCE(SUM(amount) FILTER (in_time), 0) AS DECIMAL(38,2)), COUNT(*),
+       CAST(SUM(amount) AS DECIMAL(38,2)),
+       CAST(COALESCE(SUM(amount) FILTER (NOT in_time), 0) AS DECIMAL(38,2)), MAX(updated_at)
+FROM deposits GROUP BY month
+"""

@@ -50,6 +50,14 @@ INVESTMENT_PLANS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# The app's log of plan screens; not one of the operational database's tables.
+PLAN_VISITS = T.StructType([
+    T.StructField("id", T.LongType(), False),
+    T.StructField("investment_plan_id", T.LongType()),
+    T.StructField("screen", T.StringType()),
+    T.StructField("visited_at", T.TimestampType()),
+])
+
 ASSETS = T.StructType([
     T.StructField("id", T.LongType(), False),
     T.StructField("name", T.StringType()),

@@ -8,11 +8,12 @@ folder of part files, so writing stays parallel.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.session import run_folder
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 WRITE_OPTIONS = {
@@ -47,18 +48,22 @@ def read_csv_checked(spark: SparkSession, paths: str | list[str],
     as (file_name, raw_line) instead of into ``rows``. Records may span
     lines inside quotes.
 
-    The parsed frame is persisted on disk before it is split: Spark cannot
-    evaluate the corrupt-record column alone from the raw files, and both
-    outputs then share one parse.
+    The parsed lines are stored as Parquet in a run folder under the shared
+    checkpoint root before they are split: Spark cannot evaluate the
+    corrupt-record column alone from the raw files, and both outputs then
+    share one parse, which also outlives a lost executor. The folder stays,
+    as both outputs read it.
     """
     read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     options = dict(WRITE_OPTIONS)
     options.update({"emptyValue": _EMPTY_MARK, "mode": "PERMISSIVE", "multiLine": "true",
                     "columnNameOfCorruptRecord": CORRUPT_COLUMN, "enforceSchema": "true"})
-    raw = (spark.read.options(**options).schema(read_schema)
-           .csv(paths if isinstance(paths, str) else list(paths))
-           .withColumn("file_name", F.input_file_name())
-           .persist(StorageLevel.DISK_ONLY))
+    parsed = run_folder(spark, "csv-lines")
+    (spark.read.options(**options).schema(read_schema)
+     .csv(paths if isinstance(paths, str) else list(paths))
+     .withColumn("file_name", F.input_file_name())
+     .write.mode("overwrite").parquet(parsed))
+    raw = spark.read.parquet(parsed)
     bad = F.col(CORRUPT_COLUMN).isNotNull()
     fixed = [F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
              if isinstance(f.dataType, T.StringType) else F.col(f.name)

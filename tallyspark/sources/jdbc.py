@@ -43,7 +43,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def _commits(spark: SparkSession, lake_dir: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{lake_dir}/_snapshots")
+        return spark.read.parquet(f"{lake_dir}/snapshot_log")
     except AnalysisException:
         return None
 
@@ -63,7 +63,7 @@ def snapshot_tables(spark: SparkSession, read_source: Callable[[str], DataFrame]
          .write.mode("errorifexists").parquet(f"{lake_dir}/{table}/v={stamp}"))
         rows = seen.get["rows"]
         (spark.createDataFrame([(table, stamp, rows)], "table_name string, version string, row_count bigint")
-         .coalesce(1).write.mode("errorifexists").parquet(f"{lake_dir}/_snapshots/{table}-{stamp}"))
+         .coalesce(1).write.mode("errorifexists").parquet(f"{lake_dir}/snapshot_log/run={table}-{stamp}"))
         counts.append((table, rows))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

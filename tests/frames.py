@@ -26,7 +26,9 @@ def _cell(value) -> str:
         return f"ts:{ts.value // 1000}"
     if isinstance(value, dt.date):
         return f"d:{value.isoformat()}"
-    if isinstance(value, (int, float, decimal.Decimal)) or hasattr(value, "item"):
+    if isinstance(value, decimal.Decimal):
+        return f"n:{int(value)}" if value == int(value) else f"n:{value.normalize():f}"
+    if isinstance(value, (int, float)) or hasattr(value, "item"):
         num = float(value)
         if num == int(num) and abs(num) < 2**53:
             return f"n:{int(num)}"

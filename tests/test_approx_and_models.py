@@ -72,16 +72,17 @@ def test_heavy_hitter_plans(sources):
             assert key not in got
 
 
-def test_propensity_beats_chance_on_held_out_plans(sources):
-    feats = M.investment_plan_features(sources).cache()
-    train = feats.filter(F.xxhash64("plan_id") % 10 < 7)
-    test = feats.filter(F.xxhash64("plan_id") % 10 >= 7)
-    model = M.fit_propensity(train)
-    scored = M.score_propensity(model, test).withColumn(
-        "label", F.col("had_early_withdrawal").cast("double"))
+def test_propensity_ranks_fee_bearing_plans_on_a_later_date(spark, data_root):
+    """Trained on earlier dates only; judged among plans that a fee can reach."""
+    folder = os.path.join(data_root, "sf0.1")
+    visits = spark.read.parquet(os.path.join(folder, "plan_visits.parquet"))
+    history = M.materialize(M.plan_history(load_ledger_sources(spark, folder), visits))
+    model = M.fit_propensity(history.filter("period > 1"))
+    scored = M.score_propensity(model, history.filter("period = 1"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="early_withdrawal_probability",
                                         labelCol="label").evaluate(scored)
-    assert auc > 0.6
+    print(f"held-out AUC {auc:.3f}")
+    assert auc > 0.7
 
 
 def test_segments_cover_known_customers(ledger):
@@ -104,6 +105,20 @@ def test_forecast_extends_history(ledger):
     assert all(r.ghs_deposits >= 0 for r in rows)
 
 
+def test_forecast_of_held_out_months_beats_repeating_the_last_month(spark, data_root):
+    ledger = processed_ledger(load_ledger_sources(spark, os.path.join(data_root, "sf0.1")))
+    actual = {r.month: r.ghs_deposits for r in M.monthly_deposit_totals(ledger).collect()}
+    months = sorted(actual)
+    errors = repeated = 0.0
+    for end in range(len(months) - 9, len(months) - 2, 3):
+        known = ledger.filter(F.col("transaction_cohort") < months[end])
+        for r in M.deposit_forecast(known, horizon=3).filter("kind = 'forecast'").collect():
+            errors += abs(math.log(r.ghs_deposits / actual[r.month]))
+            repeated += abs(math.log(actual[months[end - 1]] / actual[r.month]))
+    print(f"log error {errors / 9:.3f}, repeating {repeated / 9:.3f}")
+    assert errors < repeated
+
+
 def test_nearest_rank_percentiles_brute_force(spark):
     import random
     from tallyspark.operators.ranks import nearest_rank_percentiles

@@ -77,3 +77,33 @@ def test_duplicate_versions_respect_null_positions_and_nan(spark):
     df = spark.createDataFrame(rows, schemas.TRANSACTIONS)
     got = {r.id: (r.copies, r.distinct_versions) for r in duplicate_transaction_rows(df).collect()}
     assert got == {7: (3, 2), 8: (2, 1)}
+
+
+def test_ledger_reads_the_transactions_twice_and_never_shuffles_metadata(spark, data_root, capsys):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        ledger = ledger_jobs.processed_ledger(spark, os.path.join(data_root, "sf0.001"))
+        ledger.explain("formatted")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    nodes = capsys.readouterr().out.split("\n\n")
+    scans = [n for n in nodes if "Location:" in n and "wallet_transactions" in n]
+    shuffles = [n for n in nodes if ") Exchange\n" in n]
+    assert len(scans) == 2 and any(") ReusedExchange" in n for n in nodes)
+    assert shuffles and not any("metadata#" in n for n in shuffles)
+
+
+def test_second_snapshot_replaces_the_first(spark, data_root, scratch):
+    from tallyspark.plans.snapshot_jobs import database_snapshot
+    from tallyspark.sources.jdbc import read_snapshot
+
+    lake = os.path.join(scratch, "lake")
+    for sf in ("sf0.01", "sf0.001"):
+        database_snapshot(spark, os.path.join(data_root, sf), lake)
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "users.parquet"))
+    got = read_snapshot(spark, lake, "users")
+    assert got.exceptAll(source).count() == 0 and source.exceptAll(got).count() == 0
