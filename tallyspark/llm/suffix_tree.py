@@ -1,11 +1,12 @@
-"""Log probabilities of texts under a probabilistic suffix tree.
-
-The tree predicts each character from the characters before it. How many it
-looks back depends on the context: a longer context is kept only if it is
-frequent and its next characters are distributed differently from those of the
-shorter one. Spelling alone says little about how common a word is, so the
-tree's probability of each word is mixed with the word's frequency in the
-training texts. Beside that score each text gets a simple baseline, the
+"""Log probabilities of texts under a probabilistic suffix tree over words.
+
+The tree predicts each word from the words before it. How many it looks back
+depends on the context: a longer context is kept only if it is frequent and
+predicts the next words better than the shorter one, and only kept contexts are
+made longer. The tree has no greatest depth or size; it is a table sharded by
+word sequence, which the texts are joined with. Without a context, a known word
+has its frequency in the training texts, and a new one is spelled out by a small
+tree over characters. Beside that score each text gets a simple baseline, the
 probability of its words by frequency alone.
 
 Training texts are those whose id is not held out. A text is its words in
@@ -23,23 +24,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.symbols import (
-    BITS, RARE, SIZE, chunks, code_points, encode, learn_alphabet, own_positions, sums_per_text, symbol_table,
+    BITS, CHUNK_CHARS, RARE, SIZE, chunks, code_points, encode, learn_alphabet, own_positions, sums_per_text, symbol_table,
 )
 from tallyspark.llm.words import byte_set, word_hashes
 from tallyspark.session import checkpoint_root
 
+#: A context of words is kept if it occurs so often and makes the next word more
+#: likely by so many nats on average.
+LEAST_OCCURRENCES = 20
+LEAST_GAIN = 0.05
+#: Bits of the filter that spares lookups of sequences the tree does not have.
+FILTER_BITS = 25
+
+#: The spelling of new words looks back so many characters; the alphabet bounds its contexts.
 DEPTH = 4
-#: A context is kept if it makes up this share of all places (so each length has
-#: at most 50,000) and changes the next character's distribution by so many nats.
-LEAST_SHARE = 2e-5
+LEAST_PLACES = 1000
 LEAST_DIVERGENCE = 0.002
 #: Weight, in occurrences, of the shorter context's distribution.
 PRIOR = 5.0
-#: Words with at least this share of all tokens, at most 100,000, are sent to all tasks.
-FREQUENT_SHARE = 1e-5
-
-#: Share of a word's probability that comes from its frequency.
-BY_FREQUENCY = 0.8
+#: Words with at least this share of all tokens, at most 500,000, are sent to all
+#: tasks, as are so frequent entries of the tree; the others are joined.
+FREQUENT_SHARE = 2e-6
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -63,8 +68,8 @@ def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """Kept contexts by length, and each one's smoothed log distribution (base 10).
+class Spelling:
+    """Kept contexts of characters by length, and each one's smoothed log distribution (base 10).
 
     The first row of ``logs`` belongs to the empty context; the others follow
     in the order of ``contexts``.
@@ -101,11 +106,10 @@ def _context_counts(training: DataFrame, alphabet: list[int]) -> DataFrame:
     return training.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def fit(training: DataFrame) -> SuffixTree:
-    """Grow the tree on all training texts; only kept contexts reach the driver."""
+def fit_spelling(training: DataFrame) -> Spelling:
+    """Grow the tree over characters on all training texts; only kept contexts reach the driver."""
     alphabet = learn_alphabet(training.select(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("text")), "text")
     grams = _context_counts(training, alphabet).checkpoint()
-    places = grams.agg(F.sum("n")).first()[0] or 0
     symbol, context = F.col("gram").bitwiseAND(SIZE - 1), F.shiftright("gram", BITS)
     levels = [grams.groupBy(F.col("gram").bitwiseAND((1 << (BITS * (k + 1))) - 1).alias("gram")).agg(F.sum("n").alias("n"))
               .select(context.alias("context"), symbol.alias("symbol"), "n") for k in range(DEPTH + 1)]
@@ -115,7 +119,7 @@ def fit(training: DataFrame) -> SuffixTree:
     logs, contexts = [((root + PRIOR / SIZE) / (root.sum() + PRIOR))[None, :]], []
     shorter, rows = levels[0], np.zeros(1, dtype=np.int64)
     for k in range(1, DEPTH + 1):
-        total = levels[k].groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_SHARE * places)
+        total = levels[k].groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_PLACES)
         own = levels[k].join(total, "context").withColumn("suffix", F.col("context").bitwiseAND((1 << (BITS * (k - 1))) - 1))
         above = shorter.join(shorter.groupBy("context").agg(F.sum("n").alias("above_total")), "context").select(
             F.col("context").alias("suffix"), "symbol", (F.col("n") / F.col("above_total")).alias("above"))
@@ -135,7 +139,7 @@ def fit(training: DataFrame) -> SuffixTree:
         shorter = levels[k]
     table = np.log10(np.concatenate(logs))
     table[:, RARE] -= np.log10(0x110000 - len(alphabet))  # shared evenly by all characters outside the alphabet
-    return SuffixTree(alphabet, contexts, table.astype(np.float32))
+    return Spelling(alphabet, contexts, table.astype(np.float32))
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -154,6 +158,124 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of two longs each."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turn = lambda x, by: (x << np.uint64(by)) | (x >> np.uint64(64 - by))
+    found = np.full(len(first), 42, dtype=np.uint64)
+    for part in (first, second):
+        found = found + p5 + np.uint64(8)
+        found = turn(found ^ (turn(part.view(np.uint64) * p2, 31) * p1), 27) * p1 + p4
+        found = (found ^ (found >> np.uint64(33))) * p2
+        found = (found ^ (found >> np.uint64(29))) * p3
+        found ^= found >> np.uint64(32)
+    return found.view(np.int64)
+
+
+def _sequences(words: np.ndarray, sizes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 1 to ``longest`` words: where in ``words`` each sequence within one text ends, and its hash.
+
+    The third array has the sequences that, with the one before each, make a
+    sequence longer by one word; its hash joins theirs.
+    """
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    ends, hashes = np.arange(len(words)), words
+    for length in range(1, longest + 1):
+        longer = np.flatnonzero(place[ends] >= length)
+        yield ends, hashes, longer
+        ends, hashes = ends[longer], _joined(hashes[longer - 1], hashes[longer])
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """Bits set for all hashes ``key``; of bounded size, so others may pass too."""
+    bit = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+    table = (keys.groupBy(F.shiftright(bit, 3).alias("byte"))
+             .agg(F.bit_or(F.expr("shiftleft(1, cast(key & 7 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
+    bits[table["byte"].to_numpy()] = table["bits"].to_numpy()
+    return bits
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & ((1 << FILTER_BITS) - 1)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _followers(training: DataFrame, length: int, bits: np.ndarray, pairs: np.ndarray | None) -> DataFrame:
+    """What follows the contexts of ``length`` words whose shorter context passes a filter.
+
+    The last two words of a longer context must pass the filter ``pairs`` too.
+
+    ``shorter`` is the sequence of the context without its first word and the
+    next word, ``n`` its occurrences after the context. All that occur once
+    are one row without ``shorter``; ``types`` counts them.
+    """
+    shared = training.sparkSession.sparkContext.broadcast((bits, pairs))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        inside = byte_set(letters_and_digits=False)
+        for batch in batches:
+            for _, part in chunks(batch["text"].fillna("").tolist(), 4 * CHUNK_CHARS):
+                words, sizes = word_hashes(_normal(part), inside)
+                known = np.zeros(len(words), dtype=bool)
+                for k, (ends, hashes, longer) in enumerate(_sequences(words.view(np.int64), sizes, length), 1):
+                    if k == max(1, length - 1):
+                        known[ends] = _passes(shared.value[0], hashes)
+                    if k == 2:
+                        common = np.zeros(len(words), dtype=bool)
+                        common[ends] = _passes(shared.value[1], hashes)
+                if length > 1:
+                    known &= common
+                longer = longer[known[ends[longer] - 1]]
+                yield pd.DataFrame({"context": hashes[longer - 1], "shorter": hashes[longer]})
+
+    grams = training.select("text").mapInPandas(count, "context long, shorter long").groupBy("context", "shorter").agg(F.count("*").alias("n"))
+    return (grams.groupBy("context", F.when(F.col("n") > 1, F.col("shorter")).alias("shorter"))
+            .agg(F.sum("n").alias("n"), F.count("*").alias("types")).checkpoint())
+
+
+def grow(training: DataFrame, known: DataFrame) -> tuple[DataFrame | None, int]:
+    """The tree over words as a table ``key``, ``value``, ``n``, and the length of its longest contexts.
+
+    ``known`` has each ``word`` with its occurrences ``c`` and probability
+    ``p``. A word's log probability (base 10) is that without context plus, for
+    each kept context before it, the values of the context (its hash inverted)
+    and of the context with the word. Each different follower leaves one
+    occurrence to the shorter context, so a follower seen once needs no row.
+    """
+    bits = _filter(known.where(F.col("c") >= LEAST_OCCURRENCES).select(F.col("word").alias("key")))
+    below, tree, length = known.select(F.col("word").alias("shorter"), F.col("p").alias("below")), None, 0
+    pairs = None
+    while bits.any():
+        found = _followers(training, length + 1, bits, pairs)
+        totals = (found.groupBy("context").agg(F.sum("n").alias("total"), F.sum("types").alias("left"))
+                  .where(F.col("total") >= LEAST_OCCURRENCES))
+        odds = 1 + (F.col("n") - 1) / (F.col("left") * F.col("below"))
+        grams = (found.where("shorter is not null").join(totals, "context").join(below, "shorter")
+                 .select("context", "shorter", "n", "total", "left", "below", odds.alias("odds")).checkpoint())
+        # Each occurrence is predicted from all others; so chance does not pass for a pattern.
+        others = F.log((F.col("n") - 2 + F.col("left") * F.col("below")) / ((F.col("total") - 1) * F.col("below")))
+        single = (F.col("total") - F.sum("n")) * F.log(F.greatest(F.col("left") - 1, F.lit(0.5)) / (F.col("total") - 1))
+        kept = (grams.groupBy("context", "total", "left").agg((F.sum(F.col("n") * others) + single).alias("gain"))
+                .where(F.col("gain") >= LEAST_GAIN * F.col("total"))
+                .select("context", "total", (F.col("left") / F.col("total")).alias("share")).checkpoint())
+        bits = _filter(kept.select(F.col("context").alias("key")))
+        if not bits.any():
+            break
+        if pairs is None:  # a context is at most as frequent as any two words in it
+            often = found.where(F.col("shorter").isNotNull() & (F.col("n") >= LEAST_OCCURRENCES))
+            pairs = _filter(often.select(F.xxhash64("context", "shorter").alias("key")))
+        length += 1
+        own = (grams.join(kept.drop("total"), "context")
+               .select(F.xxhash64("context", "shorter").alias("key"), "n", "odds", (F.col("odds") * F.col("share") * F.col("below")).alias("below"))
+               .checkpoint())
+        level = (kept.select(F.bitwise_not("context").alias("key"), F.log10("share").alias("value"), F.col("total").alias("n"))
+                 .unionAll(own.select("key", F.log10("odds").alias("value"), "n")))
+        tree = level if tree is None else tree.unionAll(level)
+        below = own.select(F.col("key").alias("shorter"), "below")
+    return tree, length
+
+
 def _words_by_spelling(values: np.ndarray, texts: list[str], starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum values over each word and the space or end mark after it; and which words are last."""
     lengths = stops - starts - 1
@@ -173,8 +295,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
     all of their tokens and V the different ones. ``score`` is the model's
     probability of the text. Null texts count as empty.
 
-    Frequent words are looked up in a table of bounded size; only rare ones
-    are joined with their counts.
+    Frequent words are looked up in a table of bounded size; rare ones, and
+    sequences that the tree may have, are joined with their values.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -182,19 +304,25 @@ def score_documents(documents: DataFrame) -> DataFrame:
     training = documents.where("not held_out")
     ends = training.count()
     counts = word_counts(training).checkpoint()
-    words, different = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    words, different, once = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1)).first()
     tokens = words + ends
     unit = float(np.log10(tokens + different + (ends > 0) + 1))
     frequent = counts.where(F.col("c") >= FREQUENT_SHARE * tokens).orderBy("word").toArrow()
-    shared = spark.sparkContext.broadcast((fit(training), frequent["word"].to_numpy(), frequent["c"].to_numpy()))
+    new = (once + 1) / (words + 2)  # the chance that a word is a new one
+    tree, longest = grow(training, counts.withColumn("p", F.col("c") * ((1 - new) / max(1, words))))
+    bits, common = (None, None) if tree is None else (
+        _filter(tree), tree.where(F.col("n") >= FREQUENT_SHARE * tokens).select("key", "value").orderBy("key").toArrow())
+    if common is not None:
+        common = common["key"].to_numpy(), common["value"].to_numpy()
+    shared = spark.sparkContext.broadcast((fit_spelling(training), frequent["word"].to_numpy(), frequent["c"].to_numpy(), bits, common))
     end_log = float(np.log10(ends + 1.0))
     last_share = ends / words if words else 0.0
     ready: list = []
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, known, known_counts = shared.value
+        spelled, known, known_counts, bits, common = shared.value
         if not ready:
-            ready.extend((symbol_table(tree.alphabet), tree.states()))
+            ready.extend((symbol_table(spelled.alphabet), spelled.states()))
         symbols, states = ready
         inside = byte_set(letters_and_digits=False)
         for batch in batches:
@@ -202,7 +330,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 data = _normal(part)
                 texts = [t.decode() for t in data]
                 codes, starts, stops = encode(texts, symbols, DEPTH + 1)
-                logs = tree.logs[states[codes >> BITS], codes & (SIZE - 1)]
+                logs = spelled.logs[states[codes >> BITS], codes & (SIZE - 1)]
                 spelling, is_last = _words_by_spelling(logs, texts, starts, stops)
                 hashes, sizes = word_hashes(data, inside)
                 hashes = hashes.view(np.int64)
@@ -210,31 +338,52 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 hit = known[at] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
                 c = np.zeros(len(hashes))
                 c[hit] = known_counts[at[hit]]
-                # How much likelier a word is by one occurrence in the training texts than by its spelling.
-                share = np.where(is_last, last_share, 1 - last_share) * BY_FREQUENCY / (1 - BY_FREQUENCY) / max(1, words)
+                # How much likelier a word is by one occurrence in the training texts than as a new one.
+                spelling = spelling + np.log10(new)
+                share = np.where(is_last, last_share, 1 - last_share) * (1 - new) / max(1, words)
                 odds = np.log10(np.maximum(share, 1e-300)) - spelling
                 gain = np.zeros(len(hashes))
-                gain[hit] = np.logaddexp(0, (odds[hit] + np.log10(c[hit])) * np.log(10)) / np.log(10)
+                gain[hit] = odds[hit] + np.log10(c[hit])
                 last = np.cumsum(sizes)
                 first = last - sizes
                 found = np.concatenate(([0], np.cumsum(hit)))
                 cuts = (last - found[last])[:-1]
+                ends_at, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                final = np.zeros(len(hashes) + 1, dtype=bool)
+                final[last[sizes > 0] - 1] = True
+                for length, (at, sequence, _) in enumerate(_sequences(hashes, sizes, longest + 1) if longest else (), 1):
+                    for own, key in ((~final[at] & (length <= longest), ~sequence), (np.full(len(at), length > 1), sequence)):
+                        own &= _passes(bits, key)
+                        ends_at.append(at[own]), keys.append(key[own])
+                ends_at, keys = np.concatenate(ends_at), np.concatenate(keys)
+                if longest and len(common[0]):
+                    at = np.minimum(np.searchsorted(common[0], keys), len(common[0]) - 1)
+                    own = common[0][at] == keys
+                    gain += np.bincount(ends_at[own], common[1][at[own]], len(gain))
+                    ends_at, keys = ends_at[~own], keys[~own]
+                order = np.argsort(ends_at, kind="stable")
+                sequences = np.split(keys[order], np.searchsorted(ends_at[order], last[:-1]))
                 empty = np.where(sizes == 0, sums_per_text(logs, starts, stops), 0.0)
                 rows = batch.iloc[start:start + len(part)]
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].to_numpy(), "held_out": rows["held_out"].to_numpy(), "n_tokens": sizes + 1,
                     "n_known": found[last] - found[first] + (ends > 0),
                     "logs": sums_per_text(np.log10(c + 1), first, last) + end_log,
-                    "score": sums_per_text(spelling + np.log10(1 - BY_FREQUENCY) + gain, first, last) + empty,
-                    "rare": np.split(hashes[~hit], cuts), "odds": np.split(odds[~hit].astype(np.float32), cuts)})
+                    "score": sums_per_text(spelling + gain, first, last) + empty,
+                    "rare": np.split(hashes[~hit], cuts), "odds": np.split(odds[~hit].astype(np.float32), cuts),
+                    "sequences": sequences})
 
     scanned = (documents.mapInPandas(scan, "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                           "logs double, score double, rare array<long>, odds array<float>")
+                                           "logs double, score double, rare array<long>, odds array<float>, sequences array<long>")
                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    pairs = scanned.select("row", F.explode(F.arrays_zip("rare", "odds")).alias("w")).select("row", F.col("w.rare").alias("word"), "w.odds")
-    gain = F.when(F.col("odds") > 15, F.col("odds") + F.log10("c")).otherwise(F.log10(1 + F.col("c") * F.pow(F.lit(10.0), "odds")))
-    rare = (pairs.join(counts, "word").groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("c") + 1)).alias("more_logs"), F.sum(gain).alias("gain")))
+    pairs = scanned.select("row", F.explode(F.arrays_zip("rare", "odds")).alias("w")).select("row", F.col("w.rare").alias("key"), "w.odds")
+    values = counts.select(F.col("word").alias("key"), "c", F.log10("c").alias("value"))
+    if tree is not None:
+        pairs = pairs.unionAll(scanned.select("row", F.explode("sequences").alias("key"), F.lit(0.0).cast("float").alias("odds")))
+        values = values.unionAll(tree.select("key", F.lit(None).cast("long").alias("c"), "value"))
+    rare = (pairs.join(values, "key").groupBy("row")
+            .agg(F.count("c").alias("more"), F.sum(F.log10(F.col("c") + 1)).alias("more_logs"),
+                 F.sum(F.col("odds") + F.col("value")).alias("gain")))
     none = F.lit(0)
     return scanned.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", none)).alias("n_known"),

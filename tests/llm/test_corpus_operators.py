@@ -155,6 +155,31 @@ def test_word_frequency_score_matches_brute_force(spark, documents, texts):
     assert suffix_tree.score_documents(documents.limit(0)).count() == 0
 
 
+def test_score_depends_on_the_words_before(spark):
+    rng = random.Random(7)
+    follows = {(a, b): rng.choice(WORDS[:8]) for a in WORDS[:8] for b in WORDS[:8]}
+
+    def story():
+        words = rng.choices(WORDS[:8], k=2)
+        while len(words) < 60:
+            words.append(follows[words[-2], words[-1]] if rng.random() < 0.8 else rng.choice(WORDS[:8]))
+        return words
+
+    held = [i for i in range(600) if zlib.crc32(str(i).encode()) % 7 == 2]
+    texts = {i: story() for i in range(600)}
+    for i, j in zip(held[::2], held[1::2]):
+        texts[j] = texts[i][::-1]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_documents(docs).collect()}
+    assert all(got[i] > got[j] + 5 for i, j in zip(held[::2], held[1::2]))
+
+
+def test_sequence_hashes_match_the_joined_table(spark):
+    rows = [(1, -5), (2**62, 7), (-2**63, 0)]
+    want = [r[0] for r in spark.createDataFrame(rows, "a long, b long").selectExpr("xxhash64(a, b)").collect()]
+    assert suffix_tree._joined(*np.array(rows).T.copy()).tolist() == want
+
+
 def test_shards_are_even_and_keep_copies_together(spark, texts):
     rng = random.Random(6)
     docs = table(spark, texts[:60] + [prose(rng, 50) for _ in range(600)] + [texts[0]] * 5 + [None, ""])
