@@ -28,8 +28,10 @@ FORMATS = {
 }
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 CONTEXT = "context"
-#: Unbroken strings with a digit or an at sign, which identifiers of any format have.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+_GROUP = r"[(+]*+[0-9](?:[0-9().+/-]*[0-9)])?(?=[\s\p{Punct}]|$)"
+#: Groups of digits with single spaces between them, or unbroken strings with a
+#: digit or an at sign, which identifiers of any format have.
+CANDIDATE = rf"(?<!\S)(?:{_GROUP}(?:\x20{_GROUP})++[,;:.!?\"'\]}}>]*+(?!\S)|[^\s0-9@]*+[0-9@]\S*+)"
 LEAST_CHARS = 6
 LEAST_SEEDS = 5
 CONFIDENCE = 0.8
@@ -78,14 +80,22 @@ def matches(text: Column, pattern: str, hint: str) -> Column:
     return F.when(text.rlike(hint), found).otherwise(none)
 
 
+def _word(before: Column) -> Column:
+    """The last word of a text, in lower case."""
+    return F.lower(F.regexp_extract(F.right(before, F.lit(80)), r"([^\s\p{Punct}]++)\p{Punct}*+\s*+$", 1))
+
+
 def _spans(kind: str, text: Column) -> Column:
+    """Identifiers of a known format, each with the word before it unless that is part of another identifier."""
     valid = F.filter(matches(text, FORMATS[kind], HINTS[kind]), lambda m: _valid(kind, m["hit"]))
-    return F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+    word = lambda before: F.when(F.right(before, F.lit(80)).rlike(r"[0-9@]\S*+\s*+$"), "").otherwise(_word(before))
+    return F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+                                                 m["hit"].alias("hit"), word(m["before"]).alias("word")))
 
 
 def _touches(spans: Column, candidate: Column) -> Column:
-    """The kind of the first known identifier that a candidate overlaps, or null."""
-    return F.get(F.filter(spans, lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"])), F.lit(0))["kind"]
+    """Whether a candidate overlaps a known identifier."""
+    return F.exists(spans, lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"]))
 
 
 def discover(candidates: DataFrame) -> DataFrame:
@@ -132,13 +142,15 @@ def personal_data(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     known = documents.select("doc_id", text.alias("text"), F.concat(*[_spans(kind, text) for kind in FORMATS]).alias("known"))
-    word = lambda before: F.lower(F.regexp_extract(before, r"([^\s\p{Punct}]++)\p{Punct}*+\s*+$", 1))
-    candidate = lambda m, spans: F.struct(
+    candidate = lambda m: F.struct(
         F.regexp_replace(m["hit"], r"^[(\[{<\"']+|[)\]}>\"'.,;:!?]+$", "").alias("hit"), m["start"].alias("start"),
-        m["end"].alias("end"), word(F.right(m["before"], F.lit(80))).alias("word"), _touches(spans, m).alias("kind"))
-    scanned = known.select("doc_id", "known", F.transform(
-        F.filter(matches(F.col("text"), CANDIDATE, "[0-9@]"), lambda m: F.length(m["hit"]) >= LEAST_CHARS),
-        lambda m: candidate(m, F.col("known"))).alias("candidates")).checkpoint()
+        m["end"].alias("end"), _word(m["before"]).alias("word"), F.lit(None).cast("string").alias("kind"))
+    seed = lambda s: F.struct(s["hit"].alias("hit"), s["start"].alias("start"), s["end"].alias("end"), s["word"].alias("word"), s["kind"].alias("kind"))
+    unknown = F.filter(matches(F.col("text"), CANDIDATE, "[0-9@]"),
+                       lambda m: (F.length(m["hit"]) >= LEAST_CHARS) & ~_touches(F.col("known"), m))
+    place = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
+    scanned = known.select("doc_id", F.transform("known", place).alias("known"),
+                           F.concat(F.transform("known", seed), F.transform(unknown, candidate)).alias("candidates")).checkpoint()
     candidates = scanned.where(F.size("candidates") > 0).select("doc_id", F.inline("candidates"))
     found = discover(candidates).select("hit")
     extra = (candidates.where("kind is null and doc_id is not null").join(found, "hit").groupBy("doc_id")

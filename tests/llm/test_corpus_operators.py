@@ -141,6 +141,14 @@ def test_personal_data_by_format_and_context(spark):
     assert got[42].spans == got[43].spans == got[44].spans == ""
 
 
+def test_identifiers_with_spaces_are_seeds_and_are_found(spark):
+    # Made-up phone numbers.
+    known = [f"please call +1 (017) 555-77{i} {WORDS[i % 9]}" for i in range(10, 50)]
+    got = {r.doc_id: r for r in pii.personal_data(table(spark, [*known, "call 0301 23 45 67, or", "room 0301 23 45 67"])).collect()}
+    assert all(got[i].n_phone == 1 for i in range(40))
+    assert (got[40].spans, got[41].spans) == ("context:5:19", "context:5:18")
+
+
 def test_word_frequency_score_matches_brute_force(spark, documents, texts):
     got = {r.doc_id: r for r in suffix_tree.score_documents(documents).collect()}
     lower = {c: c + 32 for c in range(65, 91)}
