@@ -22,6 +22,10 @@ from tallyspark.llm.words import byte_set, word_hashes
 #: Places of the hashed words. Together they find every aligned stretch of 13
 #: words with at most two replaced.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+#: Runs of words for items under 13 words: such an item is cut into one part more
+#: than words may be replaced, so one part is always whole.
+RUNS = ((0, 1), (0, 1, 2), (0, 1, 2, 3))
+LEAST_WORDS = 5
 PASSAGE_WORDS = 13
 SIMILARITY = 0.8
 BLOCK_WORDS = 2_000_000
@@ -34,9 +38,9 @@ def _hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.concatenate(([0], np.cumsum(counts)))
 
 
-def _seeds(words: np.ndarray) -> Iterator[np.ndarray]:
+def _seeds(words: np.ndarray, runs: bool) -> Iterator[np.ndarray]:
     """Per mask, the hash of the seed at each word; windows may run over a text's end."""
-    for number, places in enumerate(SEEDS):
+    for number, places in enumerate(SEEDS + RUNS if runs else SEEDS):
         size = max(0, len(words) - places[-1])
         seed = np.full(size, number + 1, dtype=np.uint64)
         for place in places:
@@ -52,10 +56,21 @@ class _Block:
         self.items = items
         self.words, self.bounds = _hashes(texts)
         seeds, places = [], []
-        for places_in_mask, seed in zip(SEEDS, _seeds(self.words)):
+        sizes = np.diff(self.bounds)
+        short = np.flatnonzero((sizes >= LEAST_WORDS) & (sizes < PASSAGE_WORDS))
+        self.runs = len(short) > 0
+        for places_in_mask, seed in zip(SEEDS, _seeds(self.words, False)):
             at = np.arange(len(seed))
             whole = at + places_in_mask[-1] < self.bounds[np.searchsorted(self.bounds, at, "right")] if len(at) else at
             seeds.append(seed[whole]), places.append(at[whole])
+        if self.runs:
+            by_length = dict(zip(map(len, RUNS), list(_seeds(self.words, True))[len(SEEDS):]))
+            for first, size in zip(self.bounds[short].tolist(), sizes[short].tolist()):
+                parts = 1 + int(size * (1 - SIMILARITY) + 1e-9)
+                cuts = [size * part // parts for part in range(parts + 1)]
+                for start, end in zip(cuts, cuts[1:]):
+                    seed = by_length[min(end - start, len(RUNS[-1]))]
+                    seeds.append(seed[first + start:first + start + 1]), places.append(np.array([first + start]))
         order = np.argsort(seeds := np.concatenate(seeds), kind="stable")
         self.seeds, self.places = seeds[order], np.concatenate(places)[order]
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -64,7 +79,7 @@ class _Block:
     def passages(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """(text, item, equal words) for each text and item that share a passage."""
         diagonals = set()
-        for seed in _seeds(words):
+        for seed in _seeds(words, self.runs):
             at = np.flatnonzero(self.filter[seed >> np.uint64(64 - FILTER_BITS)])
             low = np.searchsorted(self.seeds, seed[at], "left")
             high = np.searchsorted(self.seeds, seed[at], "right")
@@ -94,8 +109,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id`` and ``equal_words`` for each document row
     and item with an aligned stretch of 13 words, or a whole shorter item, of
-    which at least 80% are equal, five of them in a seed. Items with fewer
-    than five words match nothing; null texts count as empty.
+    which at least 80% are equal. Items with fewer than five words match
+    nothing; null texts count as empty.
 
     The benchmark is handled in blocks of about two million words, each sent
     to all tasks; a larger benchmark takes more passes over the documents.

@@ -95,6 +95,16 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert decontaminate.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_survive_every_allowed_replacement():
+    for size in range(5, 13):
+        words = [f"word{i}" for i in range(size)]
+        block = decontaminate._Block([0, 1], [" ".join(words), "another item"])
+        for at in range(size):
+            for other in range(size) if size >= 10 else [at]:
+                text = "before " + " ".join("x" if i in (at, other) else w for i, w in enumerate(words)) + " after"
+                assert {(t, i) for t, i, _ in block.passages(*decontaminate._hashes([text]))} == {(0, 0)}
+
+
 def test_secret_spans():
     random_key = "q7Zp2Vx9Lk4Tn8Rb3Ws6Yd1Hf5Jg0Mc"
     text = f'é Password = "abc12_x" AKIA{"Q" * 16} {"0a1b2c" * 4} key {random_key} and secret=token:abcdefgh'
