@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.symbols import chunks
@@ -104,6 +105,16 @@ class _Block:
         return {(text, item, equal) for (text, item), equal in best.items()}
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark in blocks of about two million words, each sent to all tasks."""
+    items = benchmark.where("text is not null").select("item_id", "text")
+    n_words = items.agg(F.sum(F.size(F.split("text", r"[^\p{L}\p{N}]+")))).first()[0] or 0
+    blocks = 1 + n_words // BLOCK_WORDS
+    for number in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == number).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(_Block([r.item_id for r in rows], [r.text for r in rows]))
+
+
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages that documents share with benchmark items.
 
@@ -115,14 +126,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     The benchmark is handled in blocks of about two million words, each sent
     to all tasks; a larger benchmark takes more passes over the documents.
     """
-    spark = documents.sparkSession
-    items = benchmark.where("text is not null").select("item_id", "text")
-    n_words = items.agg(F.sum(F.size(F.split("text", r"[^\p{L}\p{N}]+")))).first()[0] or 0
-    blocks = 1 + n_words // BLOCK_WORDS
     found = None
-    for number in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == number).collect()
-        shared = spark.sparkContext.broadcast(_Block([r.item_id for r in rows], [r.text for r in rows]))
+    for shared in _blocks(benchmark):
 
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -144,9 +149,25 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
                  F.max("equal_words").alias("most_equal_words")))
 
 
+def _leaks(shared: Broadcast, text: Column) -> Column:
+    """Whether a text shares a passage with a block of the benchmark."""
+
+    @F.pandas_udf("boolean")
+    def leaks(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            found = np.zeros(len(batch), dtype=bool)
+            for start, part in chunks(batch.fillna("").tolist()):
+                found[[start + text for text, _, _ in shared.value.passages(*_hashes(part))]] = True
+            yield pd.Series(found)
+
+    return leaks(text)
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with the benchmark, all columns unchanged.
 
-    Documents without an id stay, as nothing can name them.
+    Each row is judged by its own text, whatever its id.
     """
-    return documents.join(benchmark_passages(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    for shared in _blocks(benchmark):
+        documents = documents.where(~_leaks(shared, F.col("text")))
+    return documents

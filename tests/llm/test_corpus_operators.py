@@ -93,6 +93,8 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert {(r.doc_id, *r.item_ids) for r in found} == {(0, 7), (1, 7)}
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [2, 3, 4, 5]
     assert decontaminate.contaminated_documents(docs, benchmark.limit(0)).count() == 0
+    nameless = docs.selectExpr("cast(null as long) as doc_id", "text")
+    assert decontaminate.drop_contaminated(nameless, benchmark).count() == 4
 
 
 def test_short_benchmark_items_survive_every_allowed_replacement():
