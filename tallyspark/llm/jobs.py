@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
-    decontaminate, html_text, itq, packing, pii, quality, secrets, sharding, simhash, suffix_tree,
+    byte_bpe, decontaminate, fill_middle, html_text, itq, packing, pii, quality, secrets, sharding, simhash, suffix_tree,
 )
 
 SEQUENCE_TOKENS = 4096
 SHARDS = 8
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,6 +26,11 @@ def word_tokenizer(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+def byte_tokenizer(folder: str | None = None) -> str:
+    """Path of the byte-level vocabulary, in the folder that TOKENIZER_DIR names unless another is given."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether to keep it."""
     return quality.classify_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
@@ -76,3 +82,18 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def gap_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with hashes of the result and of its inverse."""
+    texts = fill_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again, as hashes."""
+    coded = byte_bpe.encode_documents(_table(spark, tables_dir, "documents"), byte_tokenizer())
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
