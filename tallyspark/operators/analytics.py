@@ -339,3 +339,20 @@ def approx_deposit_quantiles(ledger: DataFrame, accuracy: int = 10_000,
             .agg(_count().alias("deposit_count"), q.alias("_q"))
             .select("month", "deposit_count", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+def ledger_cube(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Activity and flows by month, asset type and transaction type, with every subtotal.
+
+    NULL in a dimension stands for all its values. The ledger is first reduced
+    to one row per customer and combination, so the eight groupings, and the
+    distinct counts in them, go over that smaller table.
+    """
+    dimensions = ["month", "asset_type", "transaction_type"]
+    sums = ["ghs_amount", "usd_amount", "ghs_cash_flow", "usd_cash_flow"]
+    month = F.coalesce("transaction_cohort", F.lit("undated")).alias("month")
+    per_customer = ledger.groupBy(month, *dimensions[1:], "customer_id").agg(
+        F.count("*").alias("row_count"), *[F.sum(c).alias(c) for c in sums])
+    return per_customer.cube(*dimensions).agg(
+        F.sum("row_count").alias("row_count"), F.count_distinct("customer_id").alias("customers"),
+        *[F.sum(c).cast(rules.total_type).alias(f"{c}_total") for c in sums])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators import customers as C
 from tallyspark.operators.extract import first_transactions_by_owner
 from tallyspark.operators.ledger import processed_ledger as build_ledger
+from tallyspark.operators.lookalikes import duplicate_customers as find_lookalikes
 from tallyspark.session import prepare_session
 from tallyspark.sources.tables import load_ledger_sources, read_table
 
@@ -57,3 +58,9 @@ def maturity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Investment plans coming due per month and asset."""
     s = _sources(spark, tables_dir)
     return C.maturity_calendar(s.investment_plans, s.assets)
+
+
+def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with nearly the same name as another, probably registered twice."""
+    prepare_session(spark)
+    return find_lookalikes(read_table(spark, tables_dir, "users"))

@@ -61,3 +61,16 @@ SELECT strftime(ip.maturity_date, '%Y-%m'), a.name, COUNT(*), COUNT(DISTINCT ip.
 FROM investment_plans ip LEFT JOIN assets a ON a.id = ip.asset_id
 WHERE ip.maturity_date IS NOT NULL GROUP BY 1, 2
 """
+
+DUPLICATE_CUSTOMERS_SQL = r"""
+WITH named AS (
+    SELECT id, trim(regexp_replace(strip_accents(lower(first_name || ' ' || last_name)), '\s+', ' ', 'g')) AS name
+    FROM users WHERE trim(first_name) <> '' AND trim(last_name) <> ''
+), pairs AS (
+    SELECT a.id AS user_id, b.id AS other_id, levenshtein(a.name, b.name) AS distance
+    FROM named a JOIN named b ON a.id <> b.id AND abs(length(a.name) - length(b.name)) <= 1
+)
+SELECT user_id, COUNT(*) AS lookalikes, arg_min(other_id, (distance, other_id)) AS closest_user_id,
+       CAST(MIN(distance) AS INTEGER) AS distance
+FROM pairs WHERE distance <= 1 GROUP BY user_id
+"""

@@ -165,3 +165,8 @@ def deposit_report_restatement(spark: SparkSession, tables_dir: str) -> DataFram
     """How late records have changed each month's deposit report since the month ended."""
     prepare_session(spark)
     return H.deposit_report_restatement(read_table(spark, tables_dir, "wallet_transactions"))
+
+
+def ledger_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity and flows by month, asset type and transaction type, with all subtotals."""
+    return A.ledger_cube(_ledger(spark, tables_dir))

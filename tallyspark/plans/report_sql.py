@@ -243,3 +243,13 @@ SELECT month, COUNT(*) FILTER (in_time),
        CAST(COALESCE(SUM(amount) FILTER (NOT in_time), 0) AS DECIMAL(38,2)), MAX(updated_at)
 FROM deposits GROUP BY month
 """
+
+LEDGER_CUBE_SQL = LEDGER_CTES + """
+SELECT month, asset_type, transaction_type, COUNT(*) AS row_count, COUNT(DISTINCT customer_id) AS customers,
+       CAST(SUM(ghs_amount) AS DECIMAL(38,2)) AS ghs_amount_total,
+       CAST(SUM(usd_amount) AS DECIMAL(38,2)) AS usd_amount_total,
+       CAST(SUM(ghs_cash_flow) AS DECIMAL(38,2)) AS ghs_cash_flow_total,
+       CAST(SUM(usd_cash_flow) AS DECIMAL(38,2)) AS usd_cash_flow_total
+FROM (SELECT *, COALESCE(transaction_cohort, 'undated') AS month FROM ledger)
+GROUP BY CUBE (month, asset_type, transaction_type)
+"""

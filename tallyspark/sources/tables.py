@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.schemas import SOURCE_SCHEMAS
+from tallyspark.schemas import PLAN_VISITS, SOURCE_SCHEMAS
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_plan_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the app's log of plan screens."""
+    return spark.read.schema(PLAN_VISITS).parquet(f"{tables_dir}/plan_visits.parquet")
+
+
 @dataclass(frozen=True)
 class LedgerSources:
     """The five tables the ledger is built from."""
