@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import escape, unescape
 
@@ -65,6 +66,9 @@ def parse(html: str) -> list[Node]:
     """The page's nodes in order, the root first; broken markup is read as far as it goes."""
     root = at = Node("html", "", None)
     nodes, place, link = [root], 0, 0
+    last_end = html.rfind(">")  # past it no tag can end, which is not to be found out again at every "<"
+    unclosed: set[str] = set()
+    opened: Counter[str] = Counter()
 
     def add_text(text: str) -> None:
         if text and not text.isspace():
@@ -74,7 +78,7 @@ def parse(html: str) -> list[Node]:
         elif text:
             at.parts.append(" ")
 
-    while tag := _TAG.search(html, place):
+    while place <= last_end and (tag := _TAG.search(html, place)):
         add_text(html[place:tag.start()])
         place = tag.end()
         if not tag[2]:
@@ -82,11 +86,13 @@ def parse(html: str) -> list[Node]:
         name = tag[2].lower()
         if name in SILENT:
             if not tag[1] and not tag[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, place)
+                end = None if name in unclosed else re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, place)
                 if end:
                     place = end.end()
                 elif name in ("script", "style", "title"):
                     place = len(html)
+                else:
+                    unclosed.add(name)
             continue
         if name == "a":
             link = 0 if tag[1] else 1
@@ -99,21 +105,24 @@ def parse(html: str) -> list[Node]:
             at.parts.append(None)
             continue
         if tag[1]:
-            up = at
-            while up.parent and up.tag != name:
-                up = up.parent
-            if up.parent:
-                at = up.parent
+            if opened[name]:
+                while at.tag != name:
+                    opened[at.tag] -= 1
+                    at = at.parent
+                opened[name] -= 1
+                at = at.parent
             continue
         closed = _CLOSED_BY_NEXT.get(name, ())
         while at.parent and (at.tag == "p" or at.tag in closed):
+            opened[at.tag] -= 1
             at = at.parent
+        opened[name] += 1
         names = " ".join("".join(m) for m in _NAMES.findall(tag[3])) if "=" in tag[3] else ""
         node = Node(name, names, at)
         at.parts.append(node)
         nodes.append(node)
         at = node
-    add_text(html[place:])
+    add_text(html[place:].partition("<!--")[0])
     return nodes
 
 

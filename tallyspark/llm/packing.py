@@ -27,7 +27,9 @@ from tallyspark.session import checkpoint_root
 END_ID = 1
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _MARKS_AT_END = re.compile(rb"[!-&(-/:-@\[-`{-~]+$")
-_CACHED_WORDS = 1_500_000
+#: Bytes that each worker may use by default to remember the tokens of words.
+WORD_MEMORY = 240_000_000
+_ENTRY_BYTES = 180
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,17 @@ class _Tokens:
     The tokenizer ignores case and never joins text across white space, nor
     letters with the punctuation after them, so each different word is
     tokenized once. Texts that may hold the name of a special token are
-    tokenized whole.
+    tokenized whole. Half of ``memory`` is for words met lately, half for those
+    before.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, memory: int = WORD_MEMORY):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+        self.room = self.half = memory // 2
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(e.ids, dtype="<u4").tobytes()
@@ -74,10 +79,14 @@ class _Tokens:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
             pass
-        if len(known) > _CACHED_WORDS:
-            known.clear()
+        if self.room < 0:  # forget the words not met since the last time
+            self.before, self.known, self.room = known, {}, self.half
+            known = self.known
+        unknown = {w for w in words if w not in known}
+        again = {w: self.before[w] for w in unknown if w in self.before}
+        known.update(again)
         new, split = set(), {}
-        for word in {w for w in words if w not in known}:
+        for word in unknown.difference(again):
             marks = _MARKS_AT_END.search(word)
             if marks and word[:marks.start()].decode().lower().isalpha():
                 split[word] = word[:marks.start()], marks[0]
@@ -87,16 +96,18 @@ class _Tokens:
         new = [w for w in new if w not in known]
         known.update(zip(new, self._encode([w.decode() for w in new])))
         known.update((word, known[letters] + known[marks]) for word, (letters, marks) in split.items())
+        self.room -= sum(_ENTRY_BYTES + len(w) + len(known[w]) for w in (*new, *split, *again))
         return b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
-def _tokens(tokenizer_json: str) -> _Tokens:
+def _tokens(tokenizer_json: str, memory: int) -> _Tokens:
     """One per worker process, so that its memory of words outlives a task."""
-    return _Tokens(tokenizer_json)
+    return _Tokens(tokenizer_json, memory)
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, sequence_length: int) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, sequence_length: int,
+                 word_memory: int = WORD_MEMORY) -> DataFrame:
     """Tokenise whole texts and cut only those longer than a sequence.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``. A
@@ -106,7 +117,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, sequence_length: int
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = _tokens(shared.value)
+        tokens = _tokens(shared.value, word_memory)
         end, width = END_ID.to_bytes(4, "little"), 4 * sequence_length
         for batch in batches:
             rows = []
@@ -207,16 +218,18 @@ def plan_sequences(counts: dict[int, int], sequence_length: int) -> list[Run]:
     return runs
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_length: int = 4096) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_length: int = 4096,
+                   word_memory: int = WORD_MEMORY) -> DataFrame:
     """Pack all documents into sequences of at most ``sequence_length`` tokens.
 
     Returns one row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
     ``ids_crc32``, ``sequence_id`` and ``offset``. Repeated rows are packed
-    each; an empty table gives no rows.
+    each; an empty table gives no rows. With less ``word_memory``, in bytes for
+    each Python worker, more words are tokenised again.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    pieces = token_pieces(documents, tokenizer_file, sequence_length).checkpoint()
+    pieces = token_pieces(documents, tokenizer_file, sequence_length, word_memory).checkpoint()
     counts = {row.length: row["count"] for row in pieces.groupBy("length").count().collect()}
     runs = spark.createDataFrame(
         [astuple(run) for run in plan_sequences(counts, sequence_length)],

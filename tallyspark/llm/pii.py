@@ -12,6 +12,7 @@ pattern, so the lengths of the parts give each match's place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ FORMATS = {
 }
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 CONTEXT = "context"
+SPANS = "array<struct<hit:string,start:int,end:int,before:string>>"
+SLICE = 256
 _GROUP = r"[(+]*+[0-9](?:[0-9().+/-]*[0-9)])?(?=[\s\p{Punct}]|$)"
 #: Groups of digits with single spaces between them, or unbroken strings with a
 #: digit or an at sign, which identifiers of any format have.
@@ -61,14 +64,28 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _slices(items: Column) -> Column:
+    """An array cut into arrays of ``SLICE`` items; one empty array if there are none."""
+    return _once(items, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(all_) - 1, F.lit(0)) / SLICE).cast("int")),
+        lambda n: F.slice(all_, n * SLICE + 1, SLICE)))
+
+
 def matches(text: Column, pattern: str, hint: str) -> Column:
     """Each match as ``hit``, ``start``, ``end`` and ``before``, the text since the match before it.
 
-    Texts without a match of the cheaper ``hint`` are not searched.
+    Texts without a match of the cheaper ``hint`` are not searched. An array
+    grows by being copied, so matches are placed slice by slice.
     """
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    none = F.array().cast("array<struct<hit:string,start:int,end:int,before:string>>")
+    parts = _once(hits, lambda hits: F.zip_with(F.slice(gaps, 1, F.size(hits)), hits,
+                                                lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))))
+    none = F.array().cast(SPANS)
 
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -76,7 +93,13 @@ def matches(text: Column, pattern: str, hint: str) -> Column:
         span = F.struct(part["hit"].alias("hit"), start.alias("start"), end.alias("end"), part["gap"].alias("before"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
+    def add_slice(done: Column, parts: Column) -> Column:
+        placed = F.aggregate(parts, F.struct(done["at"].alias("at"), none.alias("found")), add)
+        return _once(placed, lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["found"], F.array(new["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found"))
+    found = F.flatten(F.aggregate(_slices(parts), start, add_slice, lambda done: done["found"]))
     return F.when(text.rlike(hint), found).otherwise(none)
 
 
@@ -93,9 +116,17 @@ def _spans(kind: str, text: Column) -> Column:
                                                  m["hit"].alias("hit"), word(m["before"]).alias("word")))
 
 
-def _touches(spans: Column, candidate: Column) -> Column:
+def _reaches(spans: Column) -> Column:
+    """Spans in slices, each with the stretch of text that it reaches over."""
+    return F.transform(_slices(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))),
+                       lambda part: F.struct(F.array_min(part["start"]).alias("start"), F.array_max(part["end"]).alias("end"),
+                                             part.alias("spans")))
+
+
+def _touches(reaches: Column, candidate: Column) -> Column:
     """Whether a candidate overlaps a known identifier."""
-    return F.exists(spans, lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"]))
+    meets = lambda s: (s["start"] < candidate["end"]) & (s["end"] > candidate["start"])
+    return F.exists(reaches, lambda r: F.coalesce(meets(r), F.lit(False)) & F.exists(r["spans"], meets))
 
 
 def discover(candidates: DataFrame) -> DataFrame:
@@ -146,8 +177,9 @@ def personal_data(documents: DataFrame) -> DataFrame:
         F.regexp_replace(m["hit"], r"^[(\[{<\"']+|[)\]}>\"'.,;:!?]+$", "").alias("hit"), m["start"].alias("start"),
         m["end"].alias("end"), _word(m["before"]).alias("word"), F.lit(None).cast("string").alias("kind"))
     seed = lambda s: F.struct(s["hit"].alias("hit"), s["start"].alias("start"), s["end"].alias("end"), s["word"].alias("word"), s["kind"].alias("kind"))
-    unknown = F.filter(matches(F.col("text"), CANDIDATE, "[0-9@]"),
-                       lambda m: (F.length(m["hit"]) >= LEAST_CHARS) & ~_touches(F.col("known"), m))
+    unknown = _once(_reaches(F.col("known")), lambda reaches: F.filter(
+        matches(F.col("text"), CANDIDATE, "[0-9@]"),
+        lambda m: (F.length(m["hit"]) >= LEAST_CHARS) & ~_touches(reaches, m)))
     place = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     scanned = known.select("doc_id", F.transform("known", place).alias("known"),
                            F.concat(F.transform("known", seed), F.transform(unknown, candidate)).alias("candidates")).checkpoint()

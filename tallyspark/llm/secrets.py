@@ -5,7 +5,7 @@ cloud access keys and long hexadecimal strings. Other secrets have no fixed
 format but look random, so a window slides over every long unbroken string and
 the Shannon entropy of its characters is compared with what the string's
 character class allows. Ordinary strings that can reach it are on an allow
-list.
+list, those made of letters only if their letters follow each other as in words.
 """
 
 from __future__ import annotations
@@ -42,10 +42,19 @@ CLASSES = (
 #: Strings that are no secrets, however varied their characters are.
 ALLOWED = tuple(re.compile(p) for p in (
     r"[0-9+/_=-]+",                                                      # numbers, dates, rules
-    r"[+/_=-]*([A-Z]?[a-z]+|[A-Z]+)([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*",  # words, paths, slugs
-    r"([A-Z]?[a-z]{2,}){2,}",                                            # joined words
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",               # record ids
 ))
+#: The same, if most of their letter pairs are common.
+ALLOWED_WORDS = tuple(re.compile(p) for p in (
+    r"[+/_=-]*+([A-Z]?[a-z]++|[A-Z]++)([+/_=-]++([A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+))*+[+/_=-]*+",  # words, paths, slugs
+    r"[A-Z]?[a-z]++([A-Z][a-z]++)++",                                    # joined words
+))
+#: Frequent pairs of letters in English, French, German and Spanish words.
+COMMON_PAIRS = frozenset(
+    "ab ac ad ag ai al am an ar as at au av ay be bl ca ce ch ci ck co ct de di do ea ec ed ee ei el em en er es et eu ev "
+    "ex fe fi fo ge gh ha he hi ho ht ia ic id ie if ig il im in io ir is it iv ke la ld le li ll lo ly ma me mi mo mp na "
+    "nc nd ne ng ni no ns nt of ol om on op or os ot ou ow pa pe pl po pr qu ra re ri ro rs rt ry sa sc se sh si so ss st "
+    "su ta te th ti to tr ts tu ty ue ui ul un ur us ut ve vi wa we wh wi wo".split())
 
 
 def _marks(inside: str) -> bytes:
@@ -58,6 +67,18 @@ _HEX_MARKS = _marks(_DIGITS + "abcdef")
 _CANDIDATE_MARKS = _marks(_DIGITS + _LOWER + _LOWER.upper() + "+/_=-")
 
 
+def reads_like_words(text: str) -> bool:
+    """Whether at least half of a string's pairs of neighbouring letters are common in words."""
+    letters = text.lower()
+    pairs = [a + b for a, b in zip(letters, letters[1:]) if a.isalpha() and b.isalpha()]
+    return 2 * sum(map(COMMON_PAIRS.__contains__, pairs)) >= len(pairs)
+
+
+def _allowed(text: str) -> bool:
+    return (any(allowed.fullmatch(text) for allowed in ALLOWED)
+            or any(allowed.fullmatch(text) for allowed in ALLOWED_WORDS) and reads_like_words(text))
+
+
 def random_stretches(text: str, least: float, window: int = WINDOW) -> Iterator[tuple[int, int]]:
     """Maximal stretches covered by windows whose entropy is at least ``least`` bits.
 
@@ -102,7 +123,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if b"x" * WINDOW in data.translate(_CANDIDATE_MARKS):
         known = list(found)
         for m in _CANDIDATE.finditer(text):
-            if any(allowed.fullmatch(m[0]) for allowed in ALLOWED):
+            if _allowed(m[0]):
                 continue
             least = next(bits for chars, bits in CLASSES if chars.fullmatch(m[0]))
             for start, end in random_stretches(m[0], least):
@@ -156,7 +177,11 @@ def _listed(spans: Column) -> Column:
 
 
 def scan_report(documents: DataFrame) -> DataFrame:
-    """One row per document with counts per kind, a digest of the known formats and all spans."""
+    """One row per document row with counts per kind, a digest of the known formats and all spans.
+
+    A null text counts as empty; repeated rows give equal rows; an empty table
+    gives none. Only ``doc_id`` and ``text`` are read.
+    """
     spans = documents.select("doc_id", secret_spans(F.col("text")).alias("s"))
     counts = [F.size(F.filter(F.col("s.kind"), partial(eq, kind))).cast("long").alias(f"n_{kind}")
               for kind in (*KINDS, ENTROPY)]
