@@ -35,8 +35,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens placed in training sequences."""
-    return packing.pack_documents(docs, word_tokenizer(), SEQUENCE_TOKENS)
+    """The documents' tokens placed in training sequences.
+
+    The workers have served the earlier stages, so they get less room for words.
+    """
+    return packing.pack_documents(docs, word_tokenizer(), SEQUENCE_TOKENS, word_memory=32_000_000)
 
 
 STAGES = [
