@@ -170,8 +170,11 @@ def users_with_first_dates(users: DataFrame, first_dates: DataFrame) -> DataFram
     return u.join(ft, F.col("u_id") == F.col("ft_user_id"), "left").drop("ft_user_id")
 
 
-def project_extract(joined: DataFrame) -> DataFrame:
-    """Select and name the 19 extract columns from the joined rows."""
+def project_extract(joined: DataFrame, with_recorded: bool = False) -> DataFrame:
+    """Select and name the 19 extract columns from the joined rows.
+
+    ``with_recorded`` adds ``recorded_at``, when the transaction was recorded.
+    """
     t_created = F.col("created_at")
     return joined.select(
         F.col("id").alias("transaction_id"),
@@ -195,16 +198,19 @@ def project_extract(joined: DataFrame) -> DataFrame:
         F.col("a_name").alias("asset_type"),
         F.col("a_maturity_date").alias("assets_maturity_date"),
         F.col("ip_maturity_date").alias("investment_maturity_date"),
+        *[F.col("updated_at").alias("recorded_at")] * with_recorded,
     )
 
 
-def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
+                         with_recorded: bool = False) -> DataFrame:
     """The raw 19-column extract of successful transactions.
 
     One row per successful transaction row; repeated rows stay repeated and
     dangling references give NULLs. The owner is the savings plan's user,
     else the investment plan's; a savings plan whose user is unknown does
-    not fall back to the investment plan's user.
+    not fall back to the investment plan's user. ``with_recorded`` adds when
+    each was recorded.
     """
     t = typed_transactions(sources.transactions, rules)
     pairs = resolve_pairs(plan_pairs(t), sources)
@@ -221,4 +227,5 @@ def extract_transactions(sources: LedgerSources, rules: LedgerRules = DEFAULT_RU
                          "u_updated_at", first.alias("first_transaction_date")))
     same_pair = (t["plan_id"].eqNullSafe(info["_pair_plan"])
                  & t["investment_plan_id"].eqNullSafe(info["_pair_ip"]))
-    return project_extract(t.join(info, same_pair, "left")).select(*EXTRACT_COLUMNS)
+    return project_extract(t.join(info, same_pair, "left"), with_recorded).select(
+        *EXTRACT_COLUMNS, *["recorded_at"] * with_recorded)

@@ -28,9 +28,12 @@ def ledger_from_extract(extract: DataFrame, rules: LedgerRules = DEFAULT_RULES,
 
 
 def processed_ledger(sources: LedgerSources, rules: LedgerRules = DEFAULT_RULES,
-                     flag_missing: bool = False) -> DataFrame:
-    """The 23-column processed ledger of all successful transactions."""
-    return ledger_from_extract(extract_transactions(sources, rules), rules, flag_missing)
+                     flag_missing: bool = False, with_recorded: bool = False) -> DataFrame:
+    """The 23-column processed ledger of all successful transactions.
+
+    ``with_recorded`` adds ``recorded_at``; fee rows have their withdrawal's.
+    """
+    return ledger_from_extract(extract_transactions(sources, rules, with_recorded), rules, flag_missing)
 
 
 def ledger_of_resolved(resolved: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:

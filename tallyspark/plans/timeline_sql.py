@@ -72,3 +72,33 @@ SELECT asset_type, day, at_risk, withdrawn,
        product(1 - withdrawn / at_risk) OVER (PARTITION BY asset_type ORDER BY day) AS untouched_share
 FROM risks
 """
+
+MONTH_END_CLOSE_SQL = LEDGER_CTES.replace("r.created_at AS transaction_date,", "r.created_at AS transaction_date, r.updated_at,", 1).replace(
+    "transaction_cohort, sign_up_cohort, kyc_cohort, week_number,\n",
+    "transaction_cohort, updated_at, sign_up_cohort, kyc_cohort, week_number,\n", 1) + """
+, booked AS (
+    SELECT *, COALESCE(greatest(transaction_cohort, strftime(updated_at, '%Y-%m')), 'undated') AS booking_month FROM ledger
+)
+SELECT booking_month, transaction_type, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE transaction_cohort < booking_month AND booking_month <> 'undated') AS late_rows,
+       CAST(SUM(ghs_cash_flow) AS DECIMAL(38,2)) AS ghs_cash_flow_total,
+       CAST(SUM(usd_cash_flow) AS DECIMAL(38,2)) AS usd_cash_flow_total,
+       CAST(COALESCE(SUM(ghs_cash_flow) FILTER (WHERE transaction_cohort < booking_month), 0) AS DECIMAL(38,2))
+           AS late_ghs_cash_flow
+FROM booked GROUP BY booking_month, transaction_type
+"""
+
+UNUSUAL_TRANSACTIONS_SQL = LEDGER_CTES + """
+, moved AS (
+    SELECT *, COUNT(*) OVER w AS earlier_count, SUM(ghs_amount) OVER w AS earlier_total
+    FROM (SELECT *, epoch_us(transaction_date) AS micros FROM ledger
+          WHERE transaction_cohort IS NOT NULL AND customer_id <> 'unknown'
+            AND transaction_type IN ('deposit', 'withdrawal'))
+    WINDOW w AS (PARTITION BY customer_id, transaction_type ORDER BY micros
+                 RANGE BETWEEN 7776000000000 PRECEDING AND 1 PRECEDING)
+)
+SELECT transaction_id, customer_id, transaction_type, transaction_date, ghs_amount, earlier_count,
+       CAST(earlier_total AS DOUBLE) / earlier_count AS earlier_average
+FROM moved
+WHERE earlier_count >= 5 AND earlier_total > 0 AND ghs_amount * earlier_count >= 10 * earlier_total
+"""

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows, duck_rows, spark_rows
 from tallyspark.operators.carry import carry_forward, slice_rows
+from tallyspark.operators.closing import close_books, month_end_report, read_books, with_booking_month
+from tallyspark.operators.ledger import processed_ledger
 from tallyspark.operators.lookalikes import duplicate_customers
 from tallyspark.operators.timelines import (
     deposit_holding_time, known_transactions, rate_at_transaction, transaction_versions, write_history,
@@ -24,6 +26,7 @@ from tallyspark.operators.visits import visit_sessions
 from tallyspark.plans.visit_sql import VISIT_WITHDRAWAL_STREAM_SQL
 from tallyspark.schemas import INVESTMENT_PLANS, PLAN_VISITS, TRANSACTIONS, USERS
 from tallyspark.session import prepare_session
+from tallyspark.sources.tables import load_ledger_sources
 from tallyspark.streaming.sources import transaction_stream, visit_stream
 from tallyspark.streaming.visit_withdrawals import followed_visits, read_visit_withdrawals, start_visit_withdrawals
 
@@ -169,3 +172,20 @@ def test_joined_streams_do_not_depend_on_arrival(spark, data_root, scratch, step
         start_visit_withdrawals(matches, state).awaitTermination()
     got = read_visit_withdrawals(spark, state)
     assert_same_rows(spark_rows(got), duck_rows(con, VISIT_WITHDRAWAL_STREAM_SQL))
+
+
+def test_closed_months_stay_as_they_are(spark, data_root, scratch):
+    prepare_session(spark)
+    sources = load_ledger_sources(spark, os.path.join(data_root, "sf0.001"))
+    books = os.path.join(scratch, "books")
+    files = lambda: {os.path.join(top, f) for top, _, names in os.walk(books) for f in names if f.startswith("part-")}
+    until = F.lit(dt.datetime(2024, 9, 10, tzinfo=dt.timezone.utc))
+    known = sources.with_transactions(sources.transactions.where(F.col("updated_at") < until))
+    close_books(processed_ledger(known, with_recorded=True), books)
+    first_files, first = files(), spark_rows(month_end_report(read_books(spark, books)).where("booking_month < '2024-09'"))
+    close_books(processed_ledger(sources, with_recorded=True), books)
+    added = {f.split("booking_month=")[1][:7] for f in files() - first_files}
+    assert first_files <= files() and min(added) == "2024-09"
+    report = month_end_report(read_books(spark, books))
+    assert spark_rows(report.where("booking_month < '2024-09'")) == first
+    assert_same_rows(spark_rows(report), spark_rows(month_end_report(with_booking_month(processed_ledger(sources, with_recorded=True)))))
