@@ -251,3 +251,48 @@ def test_pipeline_runs_on_the_small_tables(spark, data_root):
 
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.count() > 0 and "sequence_id" in packed.columns
+
+
+def test_shards_are_split_down_to_the_target_size(spark):
+    rng = random.Random(16)
+    made = [prose(rng, rng.randint(1, 80)) for _ in range(3000)]
+    copied = prose(rng, 900)
+    docs = table(spark, [*made, *[copied] * 7, None, "", None])
+    target = 2500
+    rows = sharding.shard_documents(docs, target_bytes=target).collect()
+    sizes, texts_in, slots = Counter(), {}, {}
+    for r in rows:
+        sizes[r.shard] += r.size
+        texts_in.setdefault(r.shard, set()).add((r.text_crc32, r.size))
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert len(rows) == docs.count() and sorted(sizes) == list(range(len(sizes))) and len(sizes) > 200
+    assert all(size <= target or len(texts_in[shard]) == 1 for shard, size in sizes.items())
+    assert sum(len(t) for t in texts_in.values()) == len({(r.text_crc32, r.size) for r in rows})
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    # Halves of a part above the target are no smaller than half the target less one text.
+    assert sum(size < target / 2 - 700 for size in sizes.values()) < 5
+    assert sharding.shard_documents(docs.limit(0), target_bytes=10).count() == 0
+
+
+def test_median_split_matches_brute_force(spark):
+    rng = random.Random(17)
+    rows = [(str(i), rng.randint(1, 50), *(rng.choice([rng.randrange(1 << 48), 5 << 40]) >> k for k in (9, 0, 3, 20)), 1 + i % 2)
+            for i in range(400)]
+    groups = spark.createDataFrame(rows, f"text_key string, weight long, {', '.join(f'{d} long' for d in sharding.DIMENSIONS)}, node long")
+    nodes = sharding._widest(groups).checkpoint()
+    got = {r.node: (r.widest, r.median) for r in sharding._medians(groups, nodes, 2).collect()}
+    for node in (1, 2):
+        own = [r for r in rows if r[-1] == node]
+        at = np.array([r[2:6] for r in own], dtype=float)
+        weight = np.array([r[1] for r in own])
+        centre = np.average(at, axis=0, weights=weight)
+        widest = int(np.argmax(np.average((at - centre) ** 2, axis=0, weights=weight)))
+        left = lambda median: sum(r[1] for r in own if r[2 + widest] <= median)
+        best = min(abs(2 * left(r[2 + widest]) - weight.sum()) for r in own)
+        assert got[node][0] == widest and abs(2 * left(got[node][1]) - weight.sum()) == best
+
+
+def test_shard_counts_other_than_powers_of_two_are_refused(spark, documents):
+    for options in ({"shards": 6}, {"shards": 0}, {"target_bytes": 0}, {}, {"shards": 4, "target_bytes": 9}):
+        with pytest.raises(ValueError):
+            sharding.shard_documents(documents, **options)
