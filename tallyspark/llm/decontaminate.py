@@ -26,6 +26,7 @@ SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 #: Runs of words for items under 13 words: such an item is cut into one part more
 #: than words may be replaced, so one part is always whole.
 RUNS = ((0, 1), (0, 1, 2), (0, 1, 2, 3))
+#: Shorter items occur in texts by chance, so only a text of the same words counts.
 LEAST_WORDS = 5
 PASSAGE_WORDS = 13
 SIMILARITY = 0.8
@@ -58,6 +59,9 @@ class _Block:
         self.words, self.bounds = _hashes(texts)
         seeds, places = [], []
         sizes = np.diff(self.bounds)
+        self.whole: dict[bytes, list[int]] = {}
+        for item in np.flatnonzero((sizes > 0) & (sizes < LEAST_WORDS)).tolist():
+            self.whole.setdefault(self._sequence(self.words, self.bounds, item), []).append(item)
         short = np.flatnonzero((sizes >= LEAST_WORDS) & (sizes < PASSAGE_WORDS))
         self.runs = len(short) > 0
         for places_in_mask, seed in zip(SEEDS, _seeds(self.words, False)):
@@ -77,6 +81,10 @@ class _Block:
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self.seeds >> np.uint64(64 - FILTER_BITS)] = True
 
+    @staticmethod
+    def _sequence(words: np.ndarray, bounds: np.ndarray, text: int) -> bytes:
+        return words[bounds[text]:bounds[text + 1]].tobytes()
+
     def passages(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """(text, item, equal words) for each text and item that share a passage."""
         diagonals = set()
@@ -102,6 +110,10 @@ class _Block:
             sums = np.concatenate(([0], np.cumsum(equal)))
             if (sums[width:] - sums[:-width]).max() >= SIMILARITY * width:
                 best[text, item] = max(best.get((text, item), 0), int(equal.sum()))
+        if self.whole:
+            for text in np.flatnonzero(np.diff(bounds) < LEAST_WORDS).tolist():
+                for item in self.whole.get(self._sequence(words, bounds, text), ()):
+                    best[text, item] = int(bounds[text + 1] - bounds[text])
         return {(text, item, equal) for (text, item), equal in best.items()}
 
 
@@ -120,8 +132,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id`` and ``equal_words`` for each document row
     and item with an aligned stretch of 13 words, or a whole shorter item, of
-    which at least 80% are equal. Items with fewer than five words match
-    nothing; null texts count as empty.
+    which at least 80% are equal. Items with fewer than five words match only
+    documents of just these words; null texts count as empty, and empty ones
+    match nothing.
 
     The benchmark is handled in blocks of about two million words, each sent
     to all tasks; a larger benchmark takes more passes over the documents.

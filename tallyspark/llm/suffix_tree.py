@@ -38,7 +38,10 @@ FILTER_BITS = 25
 
 #: The spelling of new words looks back so many characters; the alphabet bounds its contexts.
 DEPTH = 4
+#: Its contexts occur at least so often, and make up at least such a share of all
+#: characters, so each length has at most 100,000 of them.
 LEAST_PLACES = 1000
+LEAST_CHAR_SHARE = 1e-5
 LEAST_DIVERGENCE = 0.002
 #: Weight, in occurrences, of the shorter context's distribution.
 PRIOR = 5.0
@@ -116,10 +119,11 @@ def fit_spelling(training: DataFrame) -> Spelling:
     root = np.zeros(SIZE)
     for row in levels[0].collect():
         root[row.symbol] = row.n
+    least = max(LEAST_PLACES, LEAST_CHAR_SHARE * root.sum())
     logs, contexts = [((root + PRIOR / SIZE) / (root.sum() + PRIOR))[None, :]], []
     shorter, rows = levels[0], np.zeros(1, dtype=np.int64)
     for k in range(1, DEPTH + 1):
-        total = levels[k].groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_PLACES)
+        total = levels[k].groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
         own = levels[k].join(total, "context").withColumn("suffix", F.col("context").bitwiseAND((1 << (BITS * (k - 1))) - 1))
         above = shorter.join(shorter.groupBy("context").agg(F.sum("n").alias("above_total")), "context").select(
             F.col("context").alias("suffix"), "symbol", (F.col("n") / F.col("above_total")).alias("above"))

@@ -6,6 +6,7 @@ import numpy as np
 
 _POSITIONS = 64
 _TABLE = np.random.default_rng(20240229).integers(0, 2**64, size=_POSITIONS * 256, dtype=np.uint64)
+_FACTOR = np.uint64(0x9E3779B97F4A7C16)
 
 
 def byte_set(*, letters_and_digits: bool) -> np.ndarray:
@@ -25,8 +26,7 @@ def word_hashes(texts: list[bytes], inside: np.ndarray) -> tuple[np.ndarray, np.
     """64-bit hashes of the words of all texts in order, and per text the number of words.
 
     A word's hash adds one random number for each byte value and position.
-    Positions repeat after 64 bytes, so only longer words could collide by
-    design.
+    The numbers repeat after 64 bytes, each time with another factor.
     """
     data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
     word = inside[data]
@@ -40,6 +40,9 @@ def word_hashes(texts: list[bytes], inside: np.ndarray) -> tuple[np.ndarray, np.
     first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     place = np.arange(len(kept)) - np.repeat(first, lengths)
     values = _TABLE[(place % _POSITIONS) * 256 + data[kept]]
+    if lengths.max() > _POSITIONS:
+        far = np.flatnonzero(place >= _POSITIONS)
+        values[far] *= (place[far] // _POSITIONS).astype(np.uint64) * _FACTOR + np.uint64(1)
     hashes = np.add.reduceat(values, first)
     hashes ^= hashes >> np.uint64(29)
     bounds = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]))

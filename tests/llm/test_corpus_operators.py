@@ -18,6 +18,7 @@ from tallyspark.llm import (
     decontaminate, html_text, itq, packing, pii, quality, secrets, sharding, simhash, suffix_tree,
 )
 from tallyspark.llm.jobs import word_tokenizer
+from tallyspark.llm.words import byte_set, word_hashes
 
 WORDS = "the river runs past an old mill where people once ground corn and told long stories about winter".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, fp string"
@@ -107,6 +108,19 @@ def test_short_benchmark_items_survive_every_allowed_replacement():
                 assert {(t, i) for t, i, _ in block.passages(*decontaminate._hashes([text]))} == {(0, 0)}
 
 
+def test_benchmark_items_of_a_few_words_match_only_whole_texts():
+    block = decontaminate._Block([0, 1, 2, 3], ["Winter", "old mill", "", "Old  mill!"])
+    texts = ["winter", "the old mill", "(old) MILL", "", "winter winter", "mill old", "old mill old mill old mill"]
+    assert block.passages(*decontaminate._hashes(texts)) == {(0, 0, 1), (2, 1, 2), (2, 3, 2)}
+
+
+def test_long_words_that_swap_distant_bytes_differ():
+    long = "a" + "x" * 63 + "b" + "x" * 63 + "c"
+    swapped = ["b" + "x" * 63 + "a" + "x" * 63 + "c", "a" + "x" * 63 + "c" + "x" * 63 + "b", "c" + "x" * 63 + "b" + "x" * 63 + "a"]
+    hashes, counts = word_hashes([t.encode() for t in [long, *swapped, "short " + long]], byte_set(letters_and_digits=False))
+    assert counts.tolist() == [1, 1, 1, 1, 2] and len(set(hashes.tolist())) == 5 and hashes[0] == hashes[5]
+
+
 def test_secret_spans():
     random_key = "q7Zp2Vx9Lk4Tn8Rb3Ws6Yd1Hf5Jg0Mc"
     text = f'é Password = "abc12_x" AKIA{"Q" * 16} {"0a1b2c" * 4} key {random_key} and secret=token:abcdefgh'
