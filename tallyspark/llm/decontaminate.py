@@ -3,16 +3,20 @@
 A seed hashes five words at fixed places of a short window and ignores the
 others, so a passage still meets its source when single words were replaced.
 Where a document's seed equals one of the benchmark, the two texts are laid
-over each other there and compared word by word. Words are runs of letters
-and digits in lower case, so punctuation and spacing do not matter.
+over each other there and compared word by word. Words are runs of letters,
+combining marks and digits in lower case, so punctuation and spacing do not matter.
+
+:func:`shared_passages` reports only passages that agree word for word, and how
+long they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +37,17 @@ SIMILARITY = 0.8
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 22
 
+_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}\p{Nd}]+")
+_BASE = 0x9E3779B97F4A7C15
+
+
+def _plain(text: str) -> bytes:
+    """The text in lower case; what separates words in it is ASCII."""
+    return (text if text.isascii() else _BETWEEN_WORDS.sub(" ", text)).lower().encode("utf-8", "replace")
+
 
 def _hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    words, counts = word_hashes([t.lower().encode("utf-8", "replace") for t in texts],
-                                byte_set(letters_and_digits=True))
+    words, counts = word_hashes([_plain(t) for t in texts], byte_set(letters_and_digits=True))
     return words, np.concatenate(([0], np.cumsum(counts)))
 
 
@@ -117,14 +128,82 @@ class _Block:
         return {(text, item, equal) for (text, item), equal in best.items()}
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
-    """The benchmark in blocks of about two million words, each sent to all tasks."""
+class _Runs:
+    """Hashes of word sequences of any length, each taken from two running sums."""
+
+    def __init__(self, words: np.ndarray):
+        def powers(base: int) -> np.ndarray:
+            return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(words), base, dtype=np.uint64))))
+
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers(_BASE)[:-1], dtype=np.uint64)))
+        self.back = powers(pow(_BASE, -1, 1 << 64))
+
+    def at(self, starts: np.ndarray, length: int) -> np.ndarray:
+        found = (self.sums[starts + length] - self.sums[starts]) * self.back[starts]
+        return (found ^ (found >> np.uint64(32))) * np.uint64(_BASE)
+
+
+class _Passages:
+    """A bounded part of the benchmark, ready for finding equal passages."""
+
+    def __init__(self, items: list[int], texts: list[str], passage_words: int):
+        self.items, self.passage_words = items, passage_words
+        words, self.bounds = _hashes(texts)
+        self.runs = _Runs(words)
+        sizes = np.diff(self.bounds)
+        self.by_width: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for width in np.unique(np.minimum(sizes[sizes > 0], passage_words)).tolist():
+            owners = np.flatnonzero(sizes >= width if width == passage_words else sizes == width)
+            item, starts = self._starts(self.bounds, owners, width)
+            found = np.unique(np.rec.fromarrays((self.runs.at(starts, width), item), names="hash,item"))
+            self.by_width[width] = found["hash"].copy(), found["item"].copy()
+
+    @staticmethod
+    def _starts(bounds: np.ndarray, texts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where sequences of ``width`` words start in some texts, and in which."""
+        counts = np.maximum(bounds[texts + 1] - bounds[texts] - width + 1, 0)
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(texts, counts), np.repeat(bounds[texts], counts) + within
+
+    def _longest(self, runs: _Runs, starts: np.ndarray, end: int, item: int) -> int:
+        """Length of the longest run that an item shares with a text, among those from given places."""
+        low, high = self.passage_words, int(min(end - starts[0], self.bounds[item + 1] - self.bounds[item]))
+        while low < high:
+            length = (low + high + 1) // 2
+            own = np.arange(self.bounds[item], self.bounds[item + 1] - length + 1)
+            if np.isin(runs.at(starts[starts + length <= end], length), self.runs.at(own, length)).any():
+                low = length
+            else:
+                high = length - 1
+        return low
+
+    def find(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, words of the longest shared run) for each text and item that leaks into it."""
+        runs, texts = _Runs(words), np.arange(len(bounds) - 1)
+        for width, (hashes, items) in self.by_width.items():
+            text, starts = self._starts(bounds, texts, width)
+            own = runs.at(starts, width)
+            low = np.searchsorted(hashes, own, "left")
+            hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == own)
+            low, count = low[hit], np.searchsorted(hashes, own[hit], "right") - low[hit]
+            item = items[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            text, starts = np.repeat(text[hit], count), np.repeat(starts[hit], count)
+            order = np.lexsort((starts, item, text))
+            text, item, starts = text[order], item[order], starts[order]
+            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
+            for first, last in zip(new.tolist(), [*new[1:].tolist(), len(text)]):
+                t, i = int(text[first]), int(item[first])
+                yield t, i, width if width < self.passage_words else self._longest(runs, starts[first:last], int(bounds[t + 1]), i)
+
+
+def _blocks(benchmark: DataFrame, prepare: Callable[[list[int], list[str]], object] = _Block) -> Iterator[Broadcast]:
+    """The benchmark in blocks of about two million words, each prepared and sent to all tasks."""
     items = benchmark.where("text is not null").select("item_id", "text")
     n_words = items.agg(F.sum(F.size(F.split("text", r"[^\p{L}\p{N}]+")))).first()[0] or 0
     blocks = 1 + n_words // BLOCK_WORDS
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == number).collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(_Block([r.item_id for r in rows], [r.text for r in rows]))
+        yield benchmark.sparkSession.sparkContext.broadcast(prepare([r.item_id for r in rows], [r.text for r in rows]))
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -155,6 +234,31 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def shared_passages(documents: DataFrame, benchmark: DataFrame, passage_words: int = 13) -> DataFrame:
+    """Benchmark items that leak into documents word for word.
+
+    An item leaks if ``passage_words`` of its consecutive words, or all words
+    of a shorter one, also stand consecutively in the document. Returns one row
+    per ``doc_id`` and ``item_id``, with the length in words of the longest run
+    that both share as ``matched_words``. Texts that are null or hold no words
+    match nothing; of rows with equal ids the longest match counts.
+    """
+    found = None
+    for shared in _blocks(benchmark, lambda items, texts: _Passages(items, texts, passage_words)):
+
+        def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for start, part in chunks(batch["text"].fillna("").tolist()):
+                    hits = list(shared.value.find(*_hashes(part)))
+                    ids = batch["doc_id"].iloc[[start + text for text, _, _ in hits]].to_numpy()
+                    yield pd.DataFrame({"doc_id": ids, "item_id": [shared.value.items[i] for _, i, _ in hits],
+                                        "matched_words": [n for _, _, n in hits]})
+
+        part = documents.select("doc_id", "text").mapInPandas(scan, "doc_id long, item_id long, matched_words int")
+        found = part if found is None else found.unionAll(part)
+    return found.groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words"))
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per contaminated document: ``doc_id`` and its benchmark items, sorted."""
     return (benchmark_passages(documents, benchmark).groupBy("doc_id")

@@ -36,6 +36,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.classify_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document reads like those labelled good, and whether to keep it."""
+    return quality.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials and random-looking strings in every document."""
     return secrets.scan_report(_table(spark, tables_dir, "documents"))
@@ -62,6 +67,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 _table(spark, tables_dir, "benchmark"))
 
 
+def copied_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and the benchmark items whose passages they repeat word for word."""
+    return decontaminate.shared_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a suffix tree, and by word frequency alone."""
     return suffix_tree.score_documents(_table(spark, tables_dir, "documents"))

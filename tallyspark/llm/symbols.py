@@ -65,13 +65,17 @@ def encode(texts: list[str], table: np.ndarray, order: int) -> tuple[np.ndarray,
     Returns the codes of all texts one after another, and per text the
     position of its first code and of the code after its end mark.
     """
-    pad = order - 1
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    return ngrams(table[code_points("".join(texts))], lengths, order)
+
+
+def ngrams(flat: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`encode` for texts that are symbols already, one after another."""
+    pad = order - 1
     ends = np.cumsum(lengths + pad) + 1
     starts = ends - lengths - 1
-    symbols = np.zeros(int(ends[-1]) + pad, dtype=np.int64) if len(texts) else np.zeros(0, np.int64)
-    flat = table[code_points("".join(texts))]
-    symbols[np.arange(len(flat)) + np.repeat(pad * (np.arange(len(texts)) + 1), lengths)] = flat
+    symbols = np.zeros(int(ends[-1]) + pad, dtype=np.int64) if len(lengths) else np.zeros(0, np.int64)
+    symbols[np.arange(len(flat)) + np.repeat(pad * (np.arange(len(lengths)) + 1), lengths)] = flat
     codes = symbols[pad:].copy()
     for back in range(1, order):
         codes |= symbols[pad - back:len(symbols) - back] << (BITS * back)
