@@ -35,6 +35,8 @@ LEAST_DOCUMENTS = 30
 DIGITS = 16
 #: Log probabilities are multiples of this, so their sums are exact and equal texts score equally.
 STEP = 2.0 ** -16
+#: Characters scored at once; spelled ones take several symbols each.
+PART_CHARS = 500_000
 
 
 def _symbols(alphabet: list[int]) -> np.ndarray:
@@ -99,7 +101,7 @@ def _ngram_counts(texts: DataFrame, alphabet: list[int]) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = _symbols(alphabet)
         for batch in batches:
-            for _, part in chunks(batch["text"].tolist()):
+            for _, part in chunks(batch["text"].tolist(), PART_CHARS):
                 codes, starts, ends = _encode(part, table)
                 gram, n = np.unique(codes[own_positions(starts, ends, len(codes))], return_counts=True)
                 yield pd.DataFrame({"gram": gram, "n": n})
@@ -179,7 +181,7 @@ def fluency(spark: SparkSession, model: QualityModel, text: Column) -> Column:
         symbols, logs = ready
         for batch in texts:
             found = [np.zeros(0)]
-            for _, part in chunks(batch.fillna("").tolist()):
+            for _, part in chunks(batch.fillna("").tolist(), PART_CHARS):
                 codes, starts, ends = _encode(part, symbols)
                 chars = np.fromiter(map(len, part), dtype=np.int64, count=len(part)) + 1
                 total = sums_per_text(logs[codes], starts, ends) + PRIOR_CHARS * shared.value.usual
