@@ -12,11 +12,11 @@ long they are.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +37,20 @@ SIMILARITY = 0.8
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 22
 
-_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}\p{Nd}]+")
 _BASE = 0x9E3779B97F4A7C15
 
 
 def _plain(text: str) -> bytes:
     """The text in lower case; what separates words in it is ASCII."""
-    return (text if text.isascii() else _BETWEEN_WORDS.sub(" ", text)).lower().encode("utf-8", "replace")
+    if not text.isascii():
+        kinds = {c: unicodedata.category(c) for c in set(text) if c > "\x7f"}
+        separators = [c for c, kind in kinds.items() if kind[0] not in "LM" and kind != "Nd"]
+        if len(separators) > 20:
+            text = text.translate(dict.fromkeys(map(ord, separators), " "))
+        else:
+            for c in separators:
+                text = text.replace(c, " ")
+    return text.lower().encode("utf-8", "replace")
 
 
 def _hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
