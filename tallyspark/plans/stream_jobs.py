@@ -13,16 +13,14 @@ from tallyspark.session import prepare_session, run_folder, use_rocksdb_state_st
 from tallyspark.sources.tables import load_ledger_sources
 from tallyspark.streaming import ledger_stream as LS
 from tallyspark.streaming.daily_deposits import start_daily_deposits
-from tallyspark.streaming.sources import transaction_stream
+from tallyspark.streaming.sources import table_files, transaction_stream
 from tallyspark.streaming.upsert import apply_batch, read_upserted_ledger, recording_period_batches
 
-_TABLE_GLOB = "wallet_transactions.parquet"
-
 
 def _stream(spark: SparkSession, tables_dir: str):
     prepare_session(spark)
     use_rocksdb_state_store(spark)
-    return transaction_stream(spark, tables_dir, _TABLE_GLOB), load_ledger_sources(spark, tables_dir)
+    return transaction_stream(spark, table_files(tables_dir, "wallet_transactions")), load_ledger_sources(spark, tables_dir)
 
 
 def streaming_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
