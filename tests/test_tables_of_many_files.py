@@ -26,3 +26,7 @@ def _same_from_both(spark, job, both_forms):
 
 def test_daily_deposits(spark, both_forms):
     _same_from_both(spark, stream_jobs.streaming_daily_deposits_watermark, both_forms)
+
+
+def test_deposit_cohorts(spark, both_forms):
+    _same_from_both(spark, stream_jobs.streaming_deposit_cohorts, both_forms)
