@@ -30,3 +30,7 @@ def test_daily_deposits(spark, both_forms):
 
 def test_deposit_cohorts(spark, both_forms):
     _same_from_both(spark, stream_jobs.streaming_deposit_cohorts, both_forms)
+
+
+def test_ledger(spark, both_forms):
+    _same_from_both(spark, stream_jobs.streaming_ledger, both_forms)
