@@ -34,3 +34,7 @@ def test_deposit_cohorts(spark, both_forms):
 
 def test_ledger(spark, both_forms):
     _same_from_both(spark, stream_jobs.streaming_ledger, both_forms)
+
+
+def test_summary_totals(spark, both_forms):
+    _same_from_both(spark, stream_jobs.streaming_summary_totals, both_forms)
