@@ -5,7 +5,7 @@ import os
 import pytest
 
 from frames import assert_same_rows, spark_rows
-from tallyspark.plans import stream_jobs
+from tallyspark.plans import stream_jobs, visit_jobs
 
 
 @pytest.fixture
@@ -38,3 +38,7 @@ def test_ledger(spark, both_forms):
 
 def test_summary_totals(spark, both_forms):
     _same_from_both(spark, stream_jobs.streaming_summary_totals, both_forms)
+
+
+def test_visits_before_withdrawals(spark, both_forms):
+    _same_from_both(spark, visit_jobs.visit_withdrawal_stream, both_forms)
