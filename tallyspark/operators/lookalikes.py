@@ -39,6 +39,15 @@ def _shortened(name: Column, deletions: int) -> Column:
     return F.array_distinct(F.transform(variants, lambda v: F.xxhash64(v)))
 
 
+def sharing_remainders(names: DataFrame, most_edits: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of the keys of names that leave the same text after up to ``most_edits`` deletions."""
+    # Spark takes the remainders for as small as the names, so it would send them whole to every task.
+    remainders = names.select("key", F.explode(_shortened(F.col("name"), most_edits)).alias("remainder")).hint("merge")
+    return (remainders.select(F.col("key").alias("a"), "remainder")
+            .join(remainders.select(F.col("key").alias("b"), "remainder"), "remainder").where("a < b")
+            .select("a", "b").distinct())
+
+
 def duplicate_customers(users: DataFrame, most_edits: int = 1) -> DataFrame:
     """Users whose clean name is within ``most_edits`` edits of another user's.
 
@@ -52,19 +61,16 @@ def duplicate_customers(users: DataFrame, most_edits: int = 1) -> DataFrame:
         "name IS NOT NULL").checkpoint()
     names = named.groupBy("name").agg(F.count("*").alias("n"), F.min("user_id").alias("least")).withColumn(
         "key", F.struct(F.xxhash64("name"), F.xxhash64(F.lit(1), "name"))).checkpoint()
-    remainders = names.select("key", F.explode(_shortened(F.col("name"), most_edits)).alias("remainder"))
-    pairs = (remainders.select(F.col("key").alias("a"), "remainder")
-             .join(remainders.select(F.col("key").alias("b"), "remainder"), "remainder").where("a < b")
-             .select("a", "b").distinct())
-    sides = {side: names.select(F.col("key").alias(side), F.struct("name", "n", "least").alias(f"_{side}")) for side in "ab"}
+    sides = {side: names.select(F.col("key").alias(side), F.struct("name", "n", "least").alias(f"_{side}")).hint("merge")
+             for side in "ab"}
     distance = F.levenshtein("_a.name", "_b.name", most_edits)
-    links = (pairs.join(sides["a"], "a").join(sides["b"], "b").withColumn("distance", distance)
-             .where("distance >= 0").checkpoint())
+    links = (sharing_remainders(names, most_edits).join(sides["a"], "a").join(sides["b"], "b")
+             .withColumn("distance", distance).where("distance >= 0").checkpoint())
     near = (links.select("_a.name", "_b.n", F.struct("distance", "_b.least").alias("closest"))
             .unionAll(links.select("_b.name", "_a.n", F.struct("distance", "_a.least")))
             .groupBy("name").agg(F.sum("n").alias("others"), F.min("closest").alias("closest")))
     # Of users with one name, the first points to the second and all others to the first.
-    second = (named.join(names.where("n > 1").select("name", "least"), "name").where("user_id > least")
+    second = (named.join(names.where("n > 1").select("name", "least").hint("merge"), "name").where("user_id > least")
               .groupBy("name").agg(F.min("user_id").alias("second")))
     known = (names.join(near, "name", "left").join(second, "name", "left").where("n > 1 OR others IS NOT NULL")
              .select("name", "n", "least", "others", "closest", "second"))
