@@ -32,11 +32,18 @@ WRITE_OPTIONS = {
 _EMPTY_MARK = "\u0000empty\u0000"
 CORRUPT_COLUMN = "_corrupt_record"
 
+#: Records in one file. As records may span lines, a file is read back by one task.
+FILE_RECORDS = 250_000
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV part files under ``path``; fails if ``path`` exists."""
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False, file_records: int = FILE_RECORDS) -> None:
+    """Write ``df`` as CSV part files under ``path``; fails if ``path`` exists.
+
+    A file holds at most ``file_records`` records, unless it is to be the only one.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    (out.write.mode("errorifexists").options(**WRITE_OPTIONS)
+     .option("maxRecordsPerFile", 0 if single_file else file_records).csv(path))
 
 
 def read_csv_checked(spark: SparkSession, paths: str | list[str],

@@ -78,3 +78,13 @@ def test_catalog_sources_give_the_same_ledger(spark, data_root):
     a = processed_ledger(load_catalog_sources(spark))
     b = processed_ledger(load_ledger_sources(spark, folder))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_csv_files_are_small_enough_for_one_task(spark, scratch):
+    ledger = processed_ledger(edge_sources(spark)).coalesce(1)
+    path = os.path.join(scratch, "ledger")
+    write_csv(ledger, path, file_records=5)
+    assert [spark.read.csv(f, header=True, multiLine=True).count() <= 5 for f in glob.glob(os.path.join(path, "*.csv"))] == [True] * 5
+    rows, bad = read_csv_checked(spark, path, LEDGER)
+    assert bad.count() == 0
+    assert rows.exceptAll(ledger).count() == 0 and ledger.exceptAll(rows).count() == 0
