@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from tallyspark.operators.extract import resolve_rows
+from tallyspark.operators.extract import resolve_pairs, resolve_plans_via_pairs, successful_transactions
 from tallyspark.operators.ledger import attach_first_dates, ledger_of_resolved
 from tallyspark.rules import DEFAULT_RULES, LedgerRules
 from tallyspark.schemas import LEDGER, TRANSACTIONS
@@ -65,17 +65,21 @@ def _part(id_column: str, id_run: int) -> Column:
     return F.expr(f"CAST(pmod({id_column} DIV {id_run}, {PARTS}) AS INT)").alias("part")
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, id_run: int | None = None) -> DataFrame:
     """One row per non-NULL id: the one with the latest ``updated_at``.
 
     Rows without ``updated_at`` rank lowest; ties are broken by a hash of the
-    row so the choice is stable. Exact repeats collapse to one row.
+    row so the choice is stable. Exact repeats collapse to one row. With
+    ``id_run``, rows are gathered by runs of so many ids, ready to be stored by
+    part, so that these wide rows move only once.
     """
-    cols = rows.columns
+    cols, keys = rows.columns, ["id"]
+    if id_run:
+        rows, keys = rows.withColumn("_run", F.expr(f"id DIV {id_run}")).repartition("_run"), ["_run", "id"]
     order = F.struct(F.coalesce(F.col("updated_at"), F.lit(_OLDEST).cast("timestamp")),
                      F.xxhash64(*cols))
     return (rows.filter(F.col("id").isNotNull())
-            .groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("_row"))
+            .groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_row"))
             .select("_row.*"))
 
 
@@ -105,11 +109,24 @@ def _read_parts(spark: SparkSession, state_dir: str, table: str, versions: dict[
 
 
 def _write_parts(rows: DataFrame, state_dir: str, table: str, version: int) -> None:
-    """Store rows by their ``part``, large parts by several tasks."""
-    (rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part")
+    """Store rows by their ``part``."""
+    (rows.write.mode("overwrite").option("compression", "zstd").partitionBy("part")
      .parquet(f"{state_dir}/{table}/v={version}"))
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows brought together by ``part``, large parts in several tasks."""
+    return rows.hint("rebalance", "part")
+
+
+def _part_owners(current: DataFrame, dims: LedgerSources, id_run: int, rules: LedgerRules) -> DataFrame:
+    """The earliest successful transaction of each owner in each part, found by way of their plans."""
+    pairs = (successful_transactions(current, rules)
+             .groupBy(_part("id", id_run), "plan_id", "investment_plan_id").agg(F.min("created_at").alias("pair_first")))
+    return (resolve_pairs(pairs, dims).filter(F.col("owner_id").isNotNull())
+            .groupBy("part", F.col("owner_id").alias("user_id")).agg(F.min("pair_first").alias("first_transaction_date")))
+
+
 def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_name: str,
                 dims: LedgerSources, rules: LedgerRules = DEFAULT_RULES, id_run: int = ID_RUN) -> int:
     """Merge one batch; returns the version in force afterwards.
@@ -128,15 +145,14 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_nam
     if touched:
         versions = _versions(spark, state_dir)
         held = _read_parts(spark, state_dir, "transactions", {p: versions[p] for p in touched if p in versions})
-        _write_parts(latest_versions(held.unionByName(incoming)).select("*", _part("id", id_run)),
+        _write_parts(latest_versions(held.unionByName(incoming), id_run).select("*", _part("id", id_run)),
                      state_dir, "transactions", new)
         current = _read_parts(spark, state_dir, "transactions", dict.fromkeys(touched, new))
-        resolved = resolve_rows(current, dims, rules)
-        _write_parts(ledger_of_resolved(resolved, rules)
-                     .select(*_STORED["ledger"].names, _part("transaction_id", id_run)), state_dir, "ledger", new)
-        _write_parts(resolved.filter(F.col("owner_id").isNotNull())
-                     .groupBy(_part("id", id_run), F.col("owner_id").alias("user_id"))
-                     .agg(F.min("created_at").alias("first_transaction_date")), state_dir, "owners", new)
+        resolved = (resolve_plans_via_pairs(dims.with_transactions(current), rules, with_users=True)
+                    .withColumn("first_transaction_date", F.lit(None).cast("timestamp")))
+        _write_parts(_gathered(ledger_of_resolved(resolved, rules)
+                               .select(*_STORED["ledger"].names, _part("transaction_id", id_run))), state_dir, "ledger", new)
+        _write_parts(_gathered(_part_owners(current, dims, id_run, rules)), state_dir, "owners", new)
     (spark.createDataFrame([(batch_name, new, id_run, part) for part in touched or [None]], _COMMIT)
      .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/commits/v={new}"))
     return new

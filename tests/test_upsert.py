@@ -96,3 +96,9 @@ def test_small_batch_writes_only_the_parts_it_touches(spark, data_root, scratch)
         .select(*UPSERT_LEDGER_COLUMNS)
     got = read_upserted_ledger(spark, state)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_merging_moves_whole_rows_once(spark, capsys):
+    rows = spark.createDataFrame([], TRANSACTIONS)
+    latest_versions(rows.unionByName(rows), id_run=100).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
