@@ -44,7 +44,8 @@ def close_books(ledger: DataFrame, books_dir: str) -> None:
         still_open, last_run = parts.agg(F.max(F.when(F.col("booking_month") != UNDATED, F.col("booking_month"))),
                                          F.max("run")).first()
         rows, run = rows.where(F.col("booking_month") >= F.coalesce(F.lit(still_open), F.lit(""))), last_run + 1
-    rows.write.partitionBy("booking_month").parquet(f"{books_dir}/run={run}")
+    # Each task sorts its rows by month. Rows of a busy plan arrive in one task, so they are dealt out evenly first.
+    rows.hint("rebalance", "booking_month").write.partitionBy("booking_month").parquet(f"{books_dir}/run={run}")
 
 
 def read_books(spark: SparkSession, books_dir: str) -> DataFrame:
