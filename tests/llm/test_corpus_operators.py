@@ -19,6 +19,7 @@ from tallyspark.llm import (
 )
 from tallyspark.llm.jobs import word_tokenizer
 from tallyspark.llm.words import byte_set, word_hashes
+from tallyspark.session import checkpoint_root
 
 WORDS = "the river runs past an old mill where people once ground corn and told long stories about winter".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, fp string"
@@ -208,6 +209,33 @@ def test_score_depends_on_the_words_before(spark):
     assert all(got[i] > got[j] + 5 for i, j in zip(held[::2], held[1::2]))
 
 
+def test_only_sequences_the_tree_can_have_are_looked_up():
+    words, sizes = np.array([11, 12, 13, 14, 11, 12, 13]), np.array([4, 0, 3])
+    two, three, last = (suffix_tree._sequence_hashes(words, np.array([at]), n)[0] for at, n in ((1, 2), (2, 3), (3, 3)))
+    shorter = suffix_tree._sequence_hashes(words, np.array([2]), 2)[0]
+
+    def found(*tree):
+        bits = np.zeros(1 << (suffix_tree.FILTER_BITS - 3), dtype=np.uint8)
+        for key in tree:
+            at = int(key) & ((1 << suffix_tree.FILTER_BITS) - 1)
+            bits[at >> 3] |= 1 << (at & 7)
+        at, keys = suffix_tree._lookups(words, sizes, 2, bits)
+        return sorted(zip(at.tolist(), keys.tolist()))
+
+    contexts = [(0, ~11), (1, ~12), (4, ~11), (5, ~12)]
+    assert found(~11, ~12, two) == sorted([*contexts, (1, int(two)), (5, int(two))])
+    assert found(~11, ~12, two, ~two, shorter, three) == sorted(
+        [*contexts, *((at, int(key)) for key, places in ((two, (1, 5)), (~two, (1, 5)), (shorter, (2, 6)), (three, (2, 6))) for at in places)])
+    assert found(~11, ~12, ~two, three, last) == sorted([*contexts, (1, int(~two)), (5, int(~two))])
+
+
+def test_growing_the_tree_keeps_no_counts_on_disk(spark):
+    documents = spark.createDataFrame([(i, "the old mill stands by the river") for i in range(60)], "doc_id long, text string")
+    root = checkpoint_root(spark).removeprefix("file:")
+    assert suffix_tree.score_documents(documents).count() == 60
+    assert not [name for name in os.listdir(root) if name.startswith("contexts-")]
+
+
 def test_sequence_hashes_match_the_joined_table(spark):
     rows = [(1, -5), (2**62, 7), (-2**63, 0)]
     want = [r[0] for r in spark.createDataFrame(rows, "a long, b long").selectExpr("xxhash64(a, b)").collect()]
