@@ -59,6 +59,13 @@ def test_long_texts_are_encoded_in_parts_without_a_trace(encoder, monkeypatch):
     assert [list(array("I", ids)) for ids in encoder.encode(texts)] == [other.encode_ordinary(t) for t in texts]
 
 
+def test_pre_tokens_merged_together_equal_those_merged_alone(encoder):
+    rng = random.Random(6)
+    pieces = [bytes(rng.choices(b"aabthein \n\xc3\xa9\xff", k=rng.randint(1, 32))) for _ in range(3000)] + [b"a" * 32, b" the", b"\0"]
+    assert encoder.merge_short(pieces) == [encoder.merge([piece])[0] for piece in pieces]
+    assert encoder.merge_short([]) == []
+
+
 def test_rank_queue_gives_the_lowest_rank():
     rng, queue, want = random.Random(2), byte_bpe.RankQueue(70_000), set()
     for _ in range(3000):
