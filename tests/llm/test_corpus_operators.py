@@ -18,6 +18,7 @@ from tallyspark.llm import (
     decontaminate, html_text, itq, packing, pii, quality, secrets, sharding, simhash, suffix_tree,
 )
 from tallyspark.llm.jobs import word_tokenizer
+from tallyspark.llm.lookup import HashTable
 from tallyspark.llm.words import byte_set, word_hashes
 from tallyspark.session import checkpoint_root
 
@@ -229,6 +230,45 @@ def test_only_sequences_the_tree_can_have_are_looked_up():
     assert found(~11, ~12, ~two, three, last) == sorted([*contexts, (1, int(~two)), (5, int(~two))])
 
 
+def test_followers_met_once_are_only_counted(spark):
+    texts = ["a b", "A  c", "a d\nb", "b a b", "a"]
+    every = np.full(1 << (suffix_tree.FILTER_BITS - 3), 255, dtype=np.uint8)
+    a, b, c, d = (int(word_hashes([w], byte_set(letters_and_digits=False))[0].view(np.int64)[0]) for w in (b"a", b"b", b"c", b"d"))
+    got = suffix_tree._followers(table(spark, texts), 1, None, every).collect()
+    assert {tuple(r) for r in got} == {(a, None, 4), (a, b, 2), (b, None, 1), (d, None, 1)} and len(got) == 4
+
+
+def test_long_contexts_are_sought_only_where_all_pairs_are_frequent(spark):
+    words = dict(zip("abcdx", np.array([11, 22, 33, 44, 99])))
+    names = {int(h): w for w, h in words.items()}
+
+    def bits(keys):
+        found = np.zeros(1 << (suffix_tree.FILTER_BITS - 3), dtype=np.uint8)
+        for key in keys:
+            at = int(key) & ((1 << suffix_tree.FILTER_BITS) - 1)
+            found[at >> 3] |= 1 << (at & 7)
+        return found
+
+    def pair(two):
+        return suffix_tree._joined(*(np.array([words[w]]) for w in two))[0]
+
+    tree, often = bits([~words["c"], ~pair("bc")]), bits(map(pair, ("ab", "bc", "cd")))
+    texts = ["xabcdx", "abc", "abcx", "bcd", "", "xbcabcab"]
+    stored = spark.createDataFrame([([int(words[w]) for t in texts for w in t], [len(t) for t in texts])], "words array<long>, sizes array<long>")
+    row, = suffix_tree._stretches(stored, tree, often).collect()
+    text = "".join(names[w] for w in row.words)
+    assert [text[end - n:end] for n, end in zip(row.sizes, np.cumsum(row.sizes))] == ["abcd", "abcx", "abca"]
+
+
+def test_hashes_are_found_in_a_table():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 3, 5000):
+        keys = np.unique(np.append(rng.integers(-2**63, 2**63 - 1, size), np.array([2**63 - 1, -2**63])[:size]))
+        asked = np.concatenate((keys, rng.integers(-2**63, 2**63 - 1, 1000), np.array([2**63 - 1, -2**63, 0])))
+        at, found = HashTable(keys).find(asked)
+        assert found.tolist() == np.isin(asked, keys).tolist() and (keys[at[found]] == asked[found]).all()
+
+
 def test_growing_the_tree_keeps_no_counts_on_disk(spark):
     documents = spark.createDataFrame([(i, "the old mill stands by the river") for i in range(60)], "doc_id long, text string")
     root = checkpoint_root(spark).removeprefix("file:")
