@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from tallyspark.llm import (
@@ -238,6 +239,25 @@ def test_followers_met_once_are_only_counted(spark):
     assert {tuple(r) for r in got} == {(a, None, 4), (a, b, 2), (b, None, 1), (d, None, 1)} and len(got) == 4
 
 
+def test_pairs_are_counted_alike_for_frequent_and_other_words(spark):
+    texts = ["a b", "A  b", "a c\nb", "b a c", "a", None, "c d c d"]
+    every = np.full(1 << (suffix_tree.FILTER_BITS - 3), 255, dtype=np.uint8)
+    a, b, c, d = (int(word_hashes([w], byte_set(letters_and_digits=False))[0].view(np.int64)[0]) for w in (b"a", b"b", b"c", b"d"))
+    for frequent in ([], [a, c], [a, b, c, d]):
+        got = suffix_tree._pairs(table(spark, texts).repartition(3), np.array(sorted(frequent), dtype=np.int64), every).collect()
+        assert sorted(map(tuple, got)) == sorted([(a, b, 2), (a, c, 2), (c, d, 2)])
+
+
+def test_growing_the_tree_leaves_no_broadcasts(spark, monkeypatch):
+    made, destroyed = [], []
+    send, destroy = type(spark.sparkContext).broadcast, Broadcast.destroy
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: made.append(send(self, value)) or made[-1])
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, *a: destroyed.append(self) or destroy(self, *a))
+    documents = spark.createDataFrame([(i, "the old mill stands by the river") for i in range(60)], "doc_id long, text string")
+    assert suffix_tree.score_documents(documents).count() == 60
+    assert made and {*map(id, made)} == {*map(id, destroyed)}
+
+
 def test_long_contexts_are_sought_only_where_all_pairs_are_frequent(spark):
     words = dict(zip("abcdx", np.array([11, 22, 33, 44, 99])))
     names = {int(h): w for w, h in words.items()}
